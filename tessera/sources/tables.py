@@ -37,8 +37,9 @@ def store_table(df: DataFrame, database: str, table: str, partition_by: Sequence
     ensure_database(spark, database)
     out = df
     if partition_by:
-        # one shuffle on the partition columns so each value is written by few tasks
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        # range-partition on the partition and cluster columns: each task writes few
+        # partition values, and a value holding many rows is split over several tasks
+        out = out.repartitionByRange(*partition_by, *cluster_by)
     if partition_by or cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     location = fresh_path(spark, "warehouse", f"{database}.db", table)
