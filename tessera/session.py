@@ -69,3 +69,14 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     """Create a catalogue database, located in the shared folder, if it is absent."""
     location = shared_path(spark, "warehouse", f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored
+    copy: later actions read it instead of recomputing the plan, and a lost executor
+    does not send recomputation back to the sources."""
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    return df.checkpoint(eager=True)
