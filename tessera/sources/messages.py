@@ -1,9 +1,9 @@
 """Card-transaction messages as stored by a message broker: decoding and dead-lettering.
 
-A message carries a JSON payload. Each payload is parsed once, into a variant; a field is
-kept only when its JSON value has the field's type (an integer for ids and times, any
-number for the amount, a string for the country), so a decimal in ``card_id`` or a
-quoted amount becomes null instead of being coerced.
+A message carries a JSON payload. Each payload is parsed once; a field is kept only when
+its JSON value has the field's type (an integer for ids and times, any number for the
+amount, a string for the country), so a decimal in ``card_id`` or a quoted amount
+becomes null instead of being coerced.
 """
 
 from __future__ import annotations
@@ -19,32 +19,28 @@ TX_COLUMNS = ["partition", "offset", "broker_ts", "timestamp", "transaction_id",
               "value", "location_id", "country"]
 
 
-def _field_type(v: Column, name: str) -> Column:
-    # the JSON value's own type, read without any cast
-    return F.expr(f"schema_of_variant(try_variant_get(__v, '$.{name}'))")
-
-
-def _typed(v: Column, name: str) -> Column:
-    kind = _field_type(v, name)
-    if name in INTEGER_FIELDS:
-        return F.when(kind == "BIGINT", F.try_variant_get(v, f"$.{name}", "bigint"))
-    if name == "value":
-        numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(numeric, F.try_variant_get(v, f"$.{name}", "double"))
-    return F.when(kind == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+# Payload schema: ids and times must be JSON integers and the amount any JSON number
+# (the JSON reader nulls a value of another type and keeps the other fields); the country
+# is read as a variant first so that only a JSON string is accepted.
+PAYLOAD_SCHEMA = ("timestamp bigint, transaction_id bigint, user_id bigint, card_id bigint, site_id bigint, "
+                  "value double, location_id bigint, country variant")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """All messages with their payload fields typed, a validity flag and, for invalid
-    messages, the reason: ``malformed_json`` when the payload is not a JSON object, else
-    the first missing required field."""
-    v = F.try_parse_json(F.col("payload"))
-    is_object = v.isNotNull() & F.col("payload").rlike(r"^\s*\{")
-    parsed = messages.select("*", v.alias("__v"), is_object.alias("__object"))
-    v = F.col("__v")
-    fields = {name: F.when(F.col("__object"), _typed(v, name)) for name in
-              ["timestamp", "transaction_id", "user_id", "card_id", "site_id", "value", "location_id", "country"]}
-    typed = parsed.select(*messages.columns, "__object", *[c.alias(n) for n, c in fields.items()])
+    """All messages with their payload fields typed, and for invalid messages the reason:
+    ``malformed_json`` when the payload is not a JSON object, else the first missing
+    required field. The payload is parsed once."""
+    is_object = F.json_object_keys("payload").isNotNull()
+    # The parse is emitted through a one-element generator: filters on its fields (the
+    # valid/invalid split below) then stay above it instead of being pushed down with a
+    # copy of the parse per referenced field, so each payload is parsed exactly once.
+    parsed = messages.select("*", F.inline(F.array(F.struct(
+        is_object.alias("__object"), F.from_json("payload", PAYLOAD_SCHEMA).alias("__j")))))
+    country = F.col("__j.country")
+    fields = [F.when(F.col("__object"), F.col(f"__j.{name}")).alias(name) for name in INTEGER_FIELDS + ["value"]]
+    fields.append(F.when(F.col("__object") & (F.schema_of_variant(country) == "STRING"),
+                         F.try_variant_get(country, "$", "string")).alias("country"))
+    typed = parsed.select(*messages.columns, "__object", *fields)
     reason = F.when(~F.col("__object"), F.lit("malformed_json"))
     for name in REQUIRED_FIELDS:
         reason = reason.when(F.col(name).isNull(), F.lit(f"missing_{name}"))
