@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.keyed import delete_one, text_postings, unique_key_report, update_one
 from tessera.operators.relational import top_k
 from tessera.session import fresh_path
-from tessera.sources.catalogue import CATALOGUE_TABLES, read_catalogue
+from tessera.sources.catalogue import CATALOGUE_TABLES, decode_dump, read_catalogue
 from tessera.sources.tables import read_table, store_table
 
 CATALOGUE_DATABASE = "catalogue"
@@ -181,8 +181,10 @@ def avg_translations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_actors(spark: SparkSession, root: str) -> DataFrame:
-    return actor_ranking(_load_top(spark, root), read_catalogue(spark, root, "film_principals"),
-                         read_catalogue(spark, root, "film_people", lists=False))
+    # filter the stored text before decoding, so the role filter reaches the Parquet reader
+    # (the null marker is never an acting role, so the result is the same)
+    principals = decode_dump(read_table(spark, root, "film_principals").where(F.col("category").isin(ACTING_CATEGORIES)))
+    return actor_ranking(_load_top(spark, root), principals, read_catalogue(spark, root, "film_people", lists=False))
 
 
 def top_directors(spark: SparkSession, root: str) -> DataFrame:
