@@ -11,7 +11,7 @@ resumes without losing or repeating alerts.
 Spark gives no row order inside a group, so each user's rows of a micro-batch are sorted
 by arrival (broker time, partition, offset) before the rules run; consecutive
 micro-batches hold consecutive stretches of arrivals. The rules are vectorised over the
-sorted rows with pandas. ``maxFilesPerTrigger`` (or ``maxOffsetsPerTrigger`` for a
+sorted rows with NumPy. ``maxFilesPerTrigger`` (or ``maxOffsetsPerTrigger`` for a
 broker source) bounds the rows one user can contribute to a micro-batch.
 """
 
@@ -42,56 +42,75 @@ MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, msg_key string, p
                   "broker_ts timestamp")
 STATE_SCHEMA = "prev_ts bigint, prev_value double, prev_country string, max_value double"
 OUTPUT_SCHEMA = ALERT_SCHEMA + ", broker_ts timestamp"
+OUTPUT_COLUMNS = ALERT_COLUMNS + ["broker_ts"]
 
 
 def _rules_for_user(pdf: pd.DataFrame, state: tuple | None, t: Thresholds) -> tuple[pd.DataFrame, tuple]:
-    """Apply the three rules to one user's arrivals (sorted), continuing from ``state``."""
-    pdf = pdf.sort_values(ARRIVAL_ORDER, kind="mergesort").reset_index(drop=True)
-    ts = pdf["timestamp"].astype("float64")
-    value = pdf["value"].astype("float64")
-    country = pdf["country"].astype(object)
-    prev_ts, prev_value, prev_country = ts.shift(1), value.shift(1), country.shift(1)
-    prior_max = value.cummax().shift(1)
-    has_prev = np.ones(len(pdf), dtype=bool)
+    """Apply the three rules to one user's arrivals, continuing from ``state``.
+
+    Works on NumPy arrays: the per-group cost is a sort and a few vector operations, and
+    an output frame is built only when the group raises alerts."""
+    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["broker_ts"].to_numpy()))
+    ts = pdf["timestamp"].to_numpy(dtype="float64")[order]
+    value = pdf["value"].to_numpy(dtype="float64")[order]
+    country = pdf["country"].to_numpy(dtype=object)[order]
+    n = len(ts)
+    prev_ts, prev_value, prev_country = np.empty(n), np.empty(n), np.empty(n, dtype=object)
+    prev_ts[1:], prev_value[1:], prev_country[1:] = ts[:-1], value[:-1], country[:-1]
+    prior_max = np.empty(n)
+    prior_max[1:] = np.maximum.accumulate(value)[:-1]
+    has_prev = np.ones(n, dtype=bool)
     if state is not None:
         s_ts, s_value, s_country, s_max = state
-        prev_ts.iloc[0], prev_value.iloc[0], prev_country.iloc[0] = float(s_ts), s_value, s_country
-        prior_max = np.fmax(prior_max, s_max)
+        prev_ts[0], prev_value[0], prev_country[0] = float(s_ts), s_value, s_country
+        prior_max[0] = s_max
+        prior_max[1:] = np.maximum(prior_max[1:], s_max)
     else:
         has_prev[0] = False
-        s_max = np.nan
+        prev_ts[0], prev_value[0], prior_max[0], s_max = np.nan, np.nan, np.nan, -np.inf
+        prev_country[0] = None
     gap = ts - prev_ts
-    is_freq = has_prev & (gap < t.frequency_seconds).to_numpy() & (value != prev_value).to_numpy()
-    is_high = has_prev & (value > t.value_factor * prior_max).to_numpy()
-    is_country = has_prev & (country != prev_country).to_numpy() & (gap < t.country_seconds).to_numpy()
-    kind = np.where(is_country, COUNTRY_CHANGE, np.where(is_high, HIGH_VALUE, np.where(is_freq, HIGH_FREQUENCY, "")))
-    hit = kind != ""
-    f, h, c = kind == HIGH_FREQUENCY, kind == HIGH_VALUE, kind == COUNTRY_CHANGE
-    as_int = pd.Series(ts, dtype="float64")
+    is_freq = has_prev & (gap < t.frequency_seconds) & (value != prev_value)
+    is_high = has_prev & (value > t.value_factor * prior_max)
+    is_country = has_prev & (country != prev_country) & (gap < t.country_seconds)
+    new_state = (int(ts[-1]), float(value[-1]), str(country[-1]), float(max(value.max(), s_max)))
+    hit = is_freq | is_high | is_country
+    if not hit.any():
+        return pd.DataFrame(columns=OUTPUT_COLUMNS), new_state
+    c = is_country[hit]
+    h = is_high[hit] & ~c
+    f = is_freq[hit] & ~c & ~h
+    kind = np.where(c, COUNTRY_CHANGE, np.where(h, HIGH_VALUE, HIGH_FREQUENCY))
+    rows = pdf.iloc[order[hit]]
+
+    def masked(values, mask, dtype):
+        return pd.array(np.where(mask, values, None), dtype=dtype)
+
     out = pd.DataFrame({
-        "partition": pdf["partition"], "offset": pdf["offset"], "timestamp": pdf["timestamp"],
-        "fraud_type": kind, "user_id": pdf["user_id"], "card_id": pdf["card_id"],
-        "last_transaction_timestamp": prev_ts.where(f), "current_transaction_timestamp": as_int.where(f),
-        "value_difference": (value - prev_value).where(f),
-        "max_previous_value": prior_max.where(h), "current_value": value.where(h),
-        "last_country": prev_country.where(c, None), "current_country": country.where(c, None),
-        "time_difference": gap.where(c), "broker_ts": pdf["broker_ts"],
-    })[hit]
-    for col in ("last_transaction_timestamp", "current_transaction_timestamp", "time_difference", "card_id"):
-        out[col] = out[col].astype("Int64")
-    new_max = float(np.fmax(value.max(), s_max))
-    new_state = (int(pdf["timestamp"].iloc[-1]), float(value.iloc[-1]), str(country.iloc[-1]), new_max)
+        "partition": rows["partition"].to_numpy(), "offset": rows["offset"].to_numpy(),
+        "timestamp": rows["timestamp"].to_numpy(), "fraud_type": kind,
+        "user_id": rows["user_id"].to_numpy(), "card_id": pd.array(rows["card_id"], dtype="Int64"),
+        "last_transaction_timestamp": masked(prev_ts[hit], f, "Int64"),
+        "current_transaction_timestamp": masked(ts[hit], f, "Int64"),
+        "value_difference": masked((value - prev_value)[hit], f, "Float64"),
+        "max_previous_value": masked(prior_max[hit], h, "Float64"),
+        "current_value": masked(value[hit], h, "Float64"),
+        "last_country": np.where(c, prev_country[hit], None), "current_country": np.where(c, country[hit], None),
+        "time_difference": masked(gap[hit], c, "Int64"), "broker_ts": rows["broker_ts"].to_numpy(),
+    })
     return out, new_state
 
 
 def _stateful_detector(t: Thresholds):
     def detect(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
+        chunks = [chunk for chunk in pdfs if len(chunk)]
+        if not chunks:
             return
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         alerts, new_state = _rules_for_user(pdf, state.get if state.exists else None, t)
         state.update(new_state)
-        yield alerts
+        if len(alerts):
+            yield alerts
     return detect
 
 
@@ -120,8 +139,10 @@ def _alert_sink(sink_dir: str, publish_format: str, publish_options: dict[str, s
     def write(batch: DataFrame, batch_id: int) -> None:
         # a micro-batch that is replayed after a failure rewrites the same folder, so the
         # sink holds each batch's alerts exactly once
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/alerts/batch_id={batch_id}")
-        messages = alert_payload(batch)
+        target = f"{sink_dir}/alerts/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        # publish from the stored alerts, so the stateful step runs once per micro-batch
+        messages = alert_payload(batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(target))
         if publish_format == "kafka":
             publish_keyed(messages, "msg_key", "payload", ARRIVAL_ORDER, fmt="kafka", topic=ALERT_TOPIC,
                           options=publish_options)
@@ -135,7 +156,7 @@ def _alert_sink(sink_dir: str, publish_format: str, publish_options: dict[str, s
 
 def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t: Thresholds = Thresholds(),
                      publish_format: str = "json", publish_options: dict[str, str] | None = None,
-                     available_now: bool = True) -> list:
+                     available_now: bool = True, rocksdb_state: bool = True) -> list:
     """Start the detector and the dead-letter query over a streaming message source.
 
     Alerts are stored per micro-batch below ``sink_dir/alerts`` and published as JSON
@@ -145,8 +166,11 @@ def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t:
     run until stopped. Returns the started queries.
     """
     spark = messages.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    if rocksdb_state:
+        # state on local disk per task, checkpointed with the offsets; memory stays flat
+        # however many users the state holds
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     parsed = parse_messages(messages)
     valid = parsed.where(F.col("reason").isNull()).select(*TX_COLUMNS)
     alerts = detect_fraud_stream(valid, t)
