@@ -44,7 +44,9 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
         F.max(max_col).over(w_local.rowsBetween(Window.unboundedPreceding, -1)).alias("__lmax"),
     )
     last = F.max(F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], *[F.col(c) for c in carry]))
-    summary = base.groupBy(key, "__chunk").agg(last.alias("__last"), F.max(max_col).alias("__cmax"))
+    # summarised from the windowed rows, which are already partitioned by (key, chunk):
+    # no further shuffle of the rows, and the input is computed once
+    summary = local.groupBy(key, "__chunk").agg(last.alias("__last"), F.max(max_col).alias("__cmax"))
     w_chunks = Window.partitionBy(key).orderBy("__chunk")
     carried = summary.select(
         key, "__chunk",

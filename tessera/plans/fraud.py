@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keyed import expire_rows, upsert_by_key
 from tessera.operators.sequence import DEFAULT_CHUNK_SECONDS, time_chunk, with_previous
-from tessera.session import fresh_path
+from tessera.session import cut_lineage, fresh_path
 from tessera.sources.messages import ARRIVAL_ORDER, dead_letters, decode_transactions, read_messages
 from tessera.sources.tables import store_table
 
@@ -186,7 +186,8 @@ def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
 def alert_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Alerts upserted into the keyed alert table; the table is then replayed with the
     same alerts, which must leave it unchanged, and stored."""
-    alerts = detect_fraud(with_history(_transactions(spark, root)), keep_arrival=True)
+    # computed once and stored, so the replay below reads the same alerts
+    alerts = cut_lineage(detect_fraud(with_history(_transactions(spark, root)), keep_arrival=True))
     table, _rejected = latest_alert_per_card(alerts)
     replayed, _ = latest_alert_per_card(alerts, existing=table)
     stored = store_table(replayed, "alerts", "latest_alert_per_card")
