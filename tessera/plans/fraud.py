@@ -188,7 +188,10 @@ def alert_upsert(spark: SparkSession, root: str) -> DataFrame:
     same alerts, which must leave it unchanged, and stored."""
     # computed once and stored, so the replay below reads the same alerts
     alerts = cut_lineage(detect_fraud(with_history(_transactions(spark, root)), keep_arrival=True))
-    table, _rejected = latest_alert_per_card(alerts)
+    table, rejected = latest_alert_per_card(alerts)
+    # alerts without a card cannot be keyed: they go to the dead-letter output
+    rejected.withColumn("reason", F.lit("missing_card_id")).write.parquet(
+        fresh_path(spark, "dead_letters", "alerts_without_key"))
     replayed, _ = latest_alert_per_card(alerts, existing=table)
     stored = store_table(replayed, "alerts", "latest_alert_per_card")
     return stored.select("user_id", "card_id", "timestamp")
