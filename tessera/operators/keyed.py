@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,17 +65,20 @@ def unique_key_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def enforce_unique(base: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Mark each incoming row ``accepted`` or ``duplicate`` under a unique index on
-    ``keys``: duplicates collide with a stored key or with an earlier row of the batch."""
-    from pyspark.sql import Window
+    ``keys``: a row is a duplicate when its key is already stored or an earlier row of the
+    batch (by ``order``, which must identify a row within a key) has the same key.
 
-    stored = base.select(*keys).distinct().withColumn("__stored", F.lit(True))
-    cond = [new[k].eqNullSafe(stored[k]) for k in keys]
-    joined = new.join(stored, cond, "left").select(new["*"], F.col("__stored"))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (joined.withColumn("__n", F.row_number().over(w))
-                  .withColumn("status", F.when(F.col("__stored").isNull() & (F.col("__n") == 1), "accepted")
-                                         .otherwise("duplicate"))
-                  .drop("__stored", "__n"))
+    The first row per key is found with a grouped ``min`` (pre-aggregated on the map
+    side), not a window, so a key repeated very often is not gathered into one task.
+    """
+    stored = base.select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct().withColumn("__stored", F.lit(True))
+    first = new.groupBy(*[F.col(k).alias(f"__f_{k}") for k in keys]).agg(
+        F.min(F.struct(*[F.col(c) for c in order])).alias("__first"))
+    joined = (new.join(stored, [new[k].eqNullSafe(stored[f"__s_{k}"]) for k in keys], "left")
+                 .join(first, [new[k].eqNullSafe(first[f"__f_{k}"]) for k in keys], "left"))
+    is_first = F.struct(*[new[c] for c in order]) == F.col("__first")
+    status = F.when(F.col("__stored").isNull() & is_first, "accepted").otherwise("duplicate")
+    return joined.select(*[new[c] for c in new.columns], status.alias("status"))
 
 
 def expire_rows(df: DataFrame, ts_col: str, ttl_seconds: int, as_of: str) -> DataFrame:
@@ -115,7 +118,6 @@ def range_distribution(df: DataFrame, key: str, split_points: Sequence[str]) ->
     ranges = spark.createDataFrame(
         [(i + 1, bounds[i], uppers[i]) for i in range(len(split_points) + 1)],
         "range_id int, lower_bound string, upper_bound string")
-    from pyspark.sql import Window
     out = ranges.join(counts, "range_id", "left").withColumn("awards", F.coalesce("awards", F.lit(0)).cast("bigint"))
     total = F.sum("awards").over(Window.partitionBy())  # one row per range: a handful of rows
     return out.withColumn("share", F.try_divide(F.col("awards").cast("double"), total)).orderBy("range_id")

@@ -146,7 +146,7 @@ def log_fatalities_by_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # The same results in plain SQL over the raw line table, used by the tests as an
 # independent statement of what each job returns.
 

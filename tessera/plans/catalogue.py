@@ -244,7 +244,7 @@ def akas_unique_index(spark: SparkSession, root: str) -> DataFrame:
     return unique_key_report(read_table(spark, root, "film_akas"), ["titleId", "ordering"])
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # The same results in plain SQL over the raw dump tables, used by the tests as an
 # independent statement of what each job returns.
 

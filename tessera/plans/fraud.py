@@ -215,7 +215,7 @@ def republish_transactions(spark: SparkSession, root: str) -> DataFrame:
     return out.select("partition", "offset", "msg_key", "payload")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # The same results in plain SQL over the raw message table, used by the tests as an
 # independent statement of what each job returns.
 

@@ -79,14 +79,6 @@ def in_parallel(tasks, workers: int = 5) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def binary_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> dict[str, int]:
-    """tp, fn, tn and fp of 0/1 predictions, in one aggregation."""
-    y, p = F.col(label).cast("int"), F.col(prediction).cast("int")
-    row = pred.agg(F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 1) & (p == 0)).alias("fn"),
-                   F.count_if((y == 0) & (p == 0)).alias("tn"), F.count_if((y == 0) & (p == 1)).alias("fp")).first()
-    return row.asDict()
-
-
 def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:
     row = pred.agg(F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double"))).first()
     return row[0]

@@ -70,7 +70,7 @@ def patient_stratified_split(spark: SparkSession, root: str, seed: int = 42) ->
     return stratified_split(patients, ["id"], "stroke", 0.2, seed).select("id", "stroke", "part")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 _INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
 _FLOAT = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST({c} AS FLOAT) END"

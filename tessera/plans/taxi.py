@@ -20,6 +20,7 @@ from tessera.operators.stats import (
     histogram,
     iqr_filter,
     iqr_profile,
+    null_profile,
     rank_by_correlation,
     rate_by_group,
 )
@@ -69,8 +70,6 @@ def funnel_steps(df: DataFrame) -> list:
 # --------------------------------------------------------------------------- jobs
 
 def taxi_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    from tessera.operators.stats import null_profile
-
     return null_profile(_trips(spark, root))
 
 
@@ -154,7 +153,7 @@ def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_quantiles(_trips(spark, root), "fare_amount", FARE_QUANTILES)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # The same results in plain SQL over the raw trip table, used by the tests as an
 # independent statement of what each job returns.
 

@@ -61,3 +61,14 @@ def test_top_set_falls_back_when_best_ratings_lack_titles(spark):
     titles = spark.createDataFrame([("t1", "movie"), ("t2", "short")], "tconst string, titleType string")
     top = c.top_set(ratings, titles, n=2, oversample=2).collect()
     assert [r.tconst for r in top] == ["t2", "t1"]
+
+
+def test_enforce_unique_marks_stored_and_repeated_keys(spark):
+    from tessera.operators.keyed import enforce_unique
+
+    base = spark.createDataFrame([("t1", 1)], "titleId string, ordering int")
+    # made-up batch: one key already stored, one key arriving twice, one null key
+    new = spark.createDataFrame([("t1", 1, 0), ("t2", 1, 1), ("t2", 1, 2), (None, 1, 3), ("t3", 2, 4)],
+                                "titleId string, ordering int, seq int")
+    got = {r.seq: r.status for r in enforce_unique(base, new, ["titleId", "ordering"], ["seq"]).collect()}
+    assert got == {0: "duplicate", 1: "accepted", 2: "duplicate", 3: "accepted", 4: "accepted"}

@@ -134,3 +134,23 @@ def test_etl_partitions_every_year_including_null(spark, sf01):
     plan = spark.table("scholarships.cleansed").where(F.col("ANO_CONCESSAO_BOLSA") == 2010)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "ANO_CONCESSAO_BOLSA" in plan
+
+
+def test_keyed_table_prunes_partitions_and_reload_is_unchanged(spark, sf01):
+    first = a.accident_keyed_load(spark, sf01)
+    rows = sorted(first.collect())
+    again = sorted(a.accident_keyed_load(spark, sf01).collect())
+    assert rows == again
+    stored = spark.table("accidents.accidents_by_key").where(F.col("ano") == 2019)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
+
+
+def test_store_table_keeps_earlier_versions(spark):
+    from tessera.sources.tables import store_table
+
+    v1 = store_table(spark.createDataFrame([(1,)], "x int"), "scratch", "versions")
+    first_files = v1.inputFiles()
+    v2 = store_table(spark.createDataFrame([(2,), (3,)], "x int"), "scratch", "versions")
+    assert sorted(r.x for r in v2.collect()) == [2, 3]
+    assert all(os.path.exists(f.replace("file:", "")) for f in first_files)
