@@ -4,6 +4,7 @@ DataFrame (the input is never modified in place)."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,7 +85,10 @@ def enforce_unique(base: DataFrame, new: DataFrame, keys: Sequence[str], order:
 def expire_rows(df: DataFrame, ts_col: str, ttl_seconds: int, as_of: str) -> DataFrame:
     """Drop rows older than the retention period before ``as_of`` (an explicit instant,
     never the wall clock); rows without a time are kept. The boundary is kept."""
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(secs=F.lit(ttl_seconds))
+    start = datetime.fromisoformat(as_of)
+    if start.tzinfo is None:
+        start = start.replace(tzinfo=timezone.utc)  # instants without a zone are UTC
+    cutoff = F.timestamp_seconds(F.lit(start.timestamp() - ttl_seconds))
     return df.where(F.col(ts_col).isNull() | (F.col(ts_col) >= cutoff))
 
 

@@ -48,7 +48,9 @@ def tip_flag(df: DataFrame) -> F.Column:
 
 def duration_minutes(start: str = "tpep_pickup_datetime", end: str = "tpep_dropoff_datetime") -> F.Column:
     """Signed, fractional minutes from ``start`` to ``end``."""
-    return (F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))) / 6e7
+    # on zone-less timestamps the difference is plain wall-clock arithmetic (no zone, no
+    # daylight-saving shift)
+    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)") / 6e7
 
 
 def time_features(df: DataFrame) -> DataFrame:

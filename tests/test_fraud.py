@@ -118,3 +118,12 @@ def test_republish_keeps_user_order_in_one_partition(spark, sf01):
     per_key = stored.groupBy("msg_key").agg(F.count_distinct("target_partition").alias("n"))
     assert per_key.where("n > 1").count() == 0
     assert stored.count() == f.decode_messages(spark, sf01).count()
+
+
+def test_retention_does_not_depend_on_the_session_time_zone(spark, sf01):
+    utc = f.message_retention(spark, sf01).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert f.message_retention(spark, sf01).count() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
