@@ -197,6 +197,19 @@ def alert_upsert(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("user_id", "card_id", "timestamp")
 
 
+def alert_summary(alerts: DataFrame) -> DataFrame:
+    """Alerts per UTC purchase day and fraud type, with the distinct users and cards
+    involved: the daily view a fraud team monitors."""
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    return alerts.groupBy(day.alias("day"), "fraud_type").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("card_id").alias("cards"))
+
+
+def fraud_alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return alert_summary(detect_fraud(with_history(_transactions(spark, root))))
+
+
 # Retention parameters: the instant the retention is evaluated at, and the period kept.
 RETENTION_AS_OF = "2024-03-15 00:00:00"
 RETENTION_SECONDS = 7 * 24 * 3600
@@ -317,3 +330,10 @@ MESSAGE_RETENTION_SQL = """
 SELECT * FROM card_tx_messages
 WHERE broker_ts IS NULL OR broker_ts >= TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 7 DAY
 """
+
+FRAUD_ALERT_DAILY_SUMMARY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER) AS day, fraud_type,
+       count(*) AS alerts, count(DISTINCT user_id) AS users, count(DISTINCT card_id) AS cards
+FROM (""" + FRAUD_ALERTS_SQL + """) al
+GROUP BY 1, 2
+"""

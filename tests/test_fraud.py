@@ -23,6 +23,7 @@ CASES = [
     ("fraud_alerts", f.fraud_alerts, f.FRAUD_ALERTS_SQL),
     ("alert_upsert", f.alert_upsert, f.ALERT_UPSERT_SQL),
     ("retention", f.message_retention, f.MESSAGE_RETENTION_SQL),
+    ("daily_summary", f.fraud_alert_daily_summary, f.FRAUD_ALERT_DAILY_SUMMARY_SQL),
 ]
 
 
