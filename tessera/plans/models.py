@@ -344,7 +344,7 @@ def cv_decision_tree(df: DataFrame, features: Sequence[str], label: str, key: Se
     return df.sparkSession.createDataFrame(rows, "kind string, name string, value double"), final
 
 
-def cv_neural(df: DataFrame, features: Sequence[str], label: str, hidden: int = 10, max_iter: int = 1000,
+def cv_neural(df: DataFrame, features: Sequence[str], label: str, hidden: int = 10, max_iter: int = 1000, tol: float = 1e-4,
               folds: int = 5, seed: int = SEED) -> tuple[DataFrame, object]:
     """A one-hidden-layer classifier on standardised features (fitted on the training
     folds), cross-validated over stratified folds drawn from the row content: accuracy
@@ -355,7 +355,7 @@ def cv_neural(df: DataFrame, features: Sequence[str], label: str, hidden: int =
     z = [f"{c}_z" for c in features]
     assembler = VectorAssembler(inputCols=z, outputCol="features")
     classes = max(2, len(data.select("label").distinct().limit(1000).collect()))
-    net = MultilayerPerceptronClassifier(layers=[len(features), hidden, classes], maxIter=max_iter, seed=seed)
+    net = MultilayerPerceptronClassifier(layers=[len(features), hidden, classes], maxIter=max_iter, tol=tol, seed=seed)
     def fold_accuracy(f: int):
         def run():
             train_z, stats = standard_scale(folded.where(F.col("fold") != f), list(features))
