@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keyed import delete_one, text_postings, unique_key_report, update_one
 from tessera.operators.relational import top_k
-from tessera.session import fresh_path
+from tessera.session import cut_lineage, fresh_path
 from tessera.sources.catalogue import CATALOGUE_TABLES, decode_dump, read_catalogue
 from tessera.sources.tables import read_table, store_table
 
@@ -38,7 +38,9 @@ def top_set(ratings: DataFrame, titles: DataFrame, n: int = 250, oversample: int
     order = [F.col("numVotes").desc(), F.col("tconst").asc()]
     cap = n * oversample
     candidates = top_k(ratings.select("tconst", "averageRating", "numVotes"), order, cap)
-    joined = titles.join(F.broadcast(candidates), "tconst")  # candidates: at most `cap` rows
+    # candidates: at most `cap` rows; the matched titles are stored once, so the check
+    # below and the final top-k read them instead of scanning the titles again
+    joined = cut_lineage(titles.join(F.broadcast(candidates), "tconst"))
     if joined.count() < n and candidates.count() >= cap:
         joined = titles.join(ratings.select("tconst", "averageRating", "numVotes"), "tconst")
     return top_k(joined, order, n)
