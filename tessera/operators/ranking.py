@@ -101,5 +101,5 @@ def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str],
     w_off = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{v}").over(w_off), F.lit(0)).alias(f"__o_{v}")
                                        for v in value_cols])
-    joined = local.join(F.broadcast(offsets), "__pid")
+    joined = local.join(F.broadcast(offsets), "__pid")  # one row per range: at most `partitions`
     return joined.select(*df.columns, *[(F.col(f"__l_{v}") + F.col(f"__o_{v}")).alias(f"cum_{v}") for v in value_cols])

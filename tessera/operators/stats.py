@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.relational import broadcast_if_small
+
 APPROX_ACCURACY = 10_000
 
 
@@ -201,7 +203,7 @@ def density_curve(df: DataFrame, col: str, grid: Sequence[float], by: str, group
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     distinct = base.groupBy("g", "x").agg(F.count(F.lit(1)).alias("w"))
     points = F.array(*[F.lit(float(p)) for p in grid])
-    spread = F.broadcast(stats)  # one row per group
+    spread = F.broadcast(stats)  # at most one row per listed group
     contrib = (distinct.join(spread, "g")
                .where(F.col("h") > 0)
                .select("g", "n", "h", "w", "x", F.explode(points).alias("grid_point"))
@@ -211,7 +213,7 @@ def density_curve(df: DataFrame, col: str, grid: Sequence[float], by: str, group
         (F.sum("k") / (F.first("n") * F.first("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
     spark = df.sparkSession
     frame = spark.createDataFrame([(g, float(p)) for g in groups for p in grid], f"g {df.schema[by].dataType.simpleString()}, grid_point double")
-    out = frame.join(sums, ["g", "grid_point"], "left").join(F.broadcast(stats), "g", "left")
+    out = frame.join(sums, ["g", "grid_point"], "left").join(F.broadcast(stats), "g", "left")  # listed groups only
     valid = (F.col("n") >= 2) & (F.col("s") > 0)
     return out.select(F.col("g").alias(by), "grid_point",
                       F.when(valid, F.coalesce("density", F.lit(0.0))).alias("density"))
@@ -227,7 +229,7 @@ def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5, approx: bool = F
     q = q.select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
-    joined = base.join(F.broadcast(q), by)  # one row per group
+    joined = base.join(broadcast_if_small(q), by)  # one row per group, size checked
     inside = F.col("x").between(F.col("lo"), F.col("hi"))
     agg = joined.groupBy(by).agg(F.min(F.when(inside, F.col("x"))).alias("lower_whisker"),
                                  F.max(F.when(inside, F.col("x"))).alias("upper_whisker"),
