@@ -86,14 +86,18 @@ def hash_folds(df: DataFrame, key: Sequence[str] | None, k: int = 5, seed: int =
     return df.withColumn("fold", (F.floor(uniform_draw(cols, seed) * k) + 1).cast("int"))
 
 
-def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str], partitions: int = 16) -> DataFrame:
+def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str], partitions: int | None = None
+                      ) -> DataFrame:
     """Adds ``cum_<v>`` = sum of ``v`` over rows whose ``order_col`` is greater than or
     equal to the row's (``order_col`` must be unique per row).
 
     The table is range-partitioned on ``order_col`` (Spark samples the bounds), each
     range is summed locally, and the per-range totals (one row per range) give the
-    offsets, so no task sees more than one range.
+    offsets, so no task sees more than one range. ``partitions`` defaults to the
+    session's shuffle partitions.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, F.col(order_col).desc()).withColumn("__pid", F.spark_partition_id())
     w = Window.partitionBy("__pid").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(v).over(w).alias(f"__l_{v}") for v in value_cols])
