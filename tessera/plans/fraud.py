@@ -134,7 +134,7 @@ def latest_alert_per_card(alerts: DataFrame, existing: DataFrame | None = None)
 
 
 def publish_keyed(df: DataFrame, key_col: str, value_col: str, order: list[str], fmt: str = "parquet",
-                  target: str | None = None, topic: str | None = None, partitions: int = 8,
+                  target: str | None = None, topic: str | None = None, partitions: int | None = None,
                   options: dict[str, str] | None = None) -> DataFrame:
     """Publish messages keyed by ``key_col`` so that one key's messages go to one target
     partition in ``order``.
@@ -142,8 +142,12 @@ def publish_keyed(df: DataFrame, key_col: str, value_col: str, order: list[str],
     Rows are hash-partitioned by key and sorted within each partition, so a single task
     writes each key's messages in order. ``fmt='kafka'`` writes to ``topic`` through
     Spark's Kafka sink (its partitioner hashes the key); any file format writes one file
-    per target partition to ``target`` (a new location).
+    per target partition to ``target`` (a new location). ``partitions`` is the number of
+    target partitions (for a topic, its partition count); it defaults to the session's
+    shuffle partitions.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(partitions, F.col(key_col)).sortWithinPartitions(*order)
     if fmt == "kafka":
         (ordered.select(F.col(key_col).alias("key"), F.col(value_col).alias("value"))

@@ -147,7 +147,7 @@ def _alert_sink(sink_dir: str, publish_format: str, publish_options: dict[str, s
             publish_keyed(messages, "msg_key", "payload", ARRIVAL_ORDER, fmt="kafka", topic=ALERT_TOPIC,
                           options=publish_options)
         else:
-            (messages.repartition(8, "msg_key").sortWithinPartitions(*ARRIVAL_ORDER)
+            (messages.repartition("msg_key").sortWithinPartitions(*ARRIVAL_ORDER)
                      .select("msg_key", "payload", *ARRIVAL_ORDER)
                      .write.mode("overwrite").format(publish_format)
                      .save(f"{sink_dir}/{ALERT_TOPIC}/batch_id={batch_id}"))
