@@ -17,6 +17,7 @@ broker source) bounds the rows one user can contribute to a micro-batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,35 +136,35 @@ def file_messages(spark: SparkSession, source_dir: str, max_files_per_trigger: i
             .load(source_dir))
 
 
-def _alert_sink(sink_dir: str, publish_format: str, publish_options: dict[str, str] | None):
+def _publisher(sink_dir: str, publish_format: str, publish_options: dict[str, str] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # a micro-batch that is replayed after a failure rewrites the same folder, so the
-        # sink holds each batch's alerts exactly once
-        target = f"{sink_dir}/alerts/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        # publish from the stored alerts, so the stateful step runs once per micro-batch
-        messages = alert_payload(batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(target))
+        messages = alert_payload(batch)
         if publish_format == "kafka":
             publish_keyed(messages, "msg_key", "payload", ARRIVAL_ORDER, fmt="kafka", topic=ALERT_TOPIC,
                           options=publish_options)
-        else:
-            (messages.repartition("msg_key").sortWithinPartitions(*ARRIVAL_ORDER)
-                     .select("msg_key", "payload", *ARRIVAL_ORDER)
-                     .write.mode("overwrite").format(publish_format)
-                     .save(f"{sink_dir}/{ALERT_TOPIC}/batch_id={batch_id}"))
+            return
+        # one new folder per attempt: publishing is at-least-once, like a message broker;
+        # readers key messages on (partition, offset)
+        target = f"{sink_dir}/{ALERT_TOPIC}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        (messages.repartition("msg_key").sortWithinPartitions(*ARRIVAL_ORDER)
+                 .select("msg_key", "payload", *ARRIVAL_ORDER)
+                 .write.format(publish_format).save(target))
     return write
 
 
 def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t: Thresholds = Thresholds(),
                      publish_format: str = "json", publish_options: dict[str, str] | None = None,
                      available_now: bool = True, rocksdb_state: bool = True) -> list:
-    """Start the detector and the dead-letter query over a streaming message source.
-
-    Alerts are stored per micro-batch below ``sink_dir/alerts`` and published as JSON
-    keyed by user (to the alert topic, or to files); invalid messages go to
-    ``sink_dir/dead_letters`` through Spark's exactly-once file sink. With
-    ``available_now`` both queries process what is available and stop; otherwise they
-    run until stopped. Returns the started queries.
+    """Start the detector, its publisher and the dead-letter query over a streaming
+    message source.
+
+    Alerts go to ``sink_dir/alerts`` through Spark's exactly-once file sink (its
+    metadata log commits each micro-batch once, so a replayed batch adds nothing). A
+    second query follows that folder and publishes each alert as JSON keyed by user, to
+    the alert topic or to files. Invalid messages go to ``sink_dir/dead_letters``, again
+    through the exactly-once file sink. With ``available_now`` the queries process what
+    is available and stop (the publisher starts once the detector is done); otherwise
+    they run until stopped. Returns the started queries.
     """
     spark = messages.sparkSession
     if rocksdb_state:
@@ -175,12 +176,17 @@ def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t:
     valid = parsed.where(F.col("reason").isNull()).select(*TX_COLUMNS)
     alerts = detect_fraud_stream(valid, t)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
-    q_alerts = (alerts.writeStream.foreachBatch(_alert_sink(sink_dir, publish_format, publish_options))
+    q_alerts = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{sink_dir}/alerts")
                 .option("checkpointLocation", f"{checkpoint_dir}/alerts").trigger(**trigger).start())
     dead = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "payload")
     q_dead = (dead.writeStream.format("parquet").option("path", f"{sink_dir}/dead_letters")
               .option("checkpointLocation", f"{checkpoint_dir}/dead_letters").trigger(**trigger).start())
-    return [q_alerts, q_dead]
+    if available_now:
+        q_alerts.awaitTermination()
+    stored = spark.readStream.schema(OUTPUT_SCHEMA).parquet(f"{sink_dir}/alerts")
+    q_publish = (stored.writeStream.foreachBatch(_publisher(sink_dir, publish_format, publish_options))
+                 .option("checkpointLocation", f"{checkpoint_dir}/publish").trigger(**trigger).start())
+    return [q_alerts, q_publish, q_dead]
 
 
 def stored_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
