@@ -53,24 +53,97 @@ def class_ranks(df: DataFrame, label: str, draw: Column, tie: Sequence[Column] =
     return ranked.drop("__b", "__off")
 
 
+def _weighted_starts(counted: DataFrame, label: str, draw: Column, weight: str, tie: Sequence[Column]) -> DataFrame:
+    """For unique rows carrying a multiplicity ``weight``: ``__start`` (rows of the class
+    ranked before this row's copies) and ``__class_rows``, from bucket sums of the
+    weights; the window runs inside one bucket of distinct rows."""
+    base = counted.withColumn("__u", draw)
+    class_rows = base.groupBy(label).agg(F.sum(weight).alias("__class_rows"), F.count(F.lit(1)).alias("__distinct"))
+    largest = class_rows.agg(F.max("__distinct")).first()[0] or 0
+    buckets = max(1, math.ceil(largest / ROWS_PER_BUCKET))
+    base = base.withColumn("__b", F.least(F.floor(F.col("__u") * buckets), F.lit(buckets - 1)).cast("int"))
+    per_bucket = base.groupBy(label, "__b").agg(F.sum(weight).alias("__nb"))
+    w_off = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_bucket.select(label, "__b", F.coalesce(F.sum("__nb").over(w_off), F.lit(0)).alias("__off"))
+                         .join(class_rows.select(label, "__class_rows"), label))
+    offsets = broadcast_if_small(offsets)  # one row per (class, bucket)
+    w_in = Window.partitionBy(label, "__b").orderBy("__u", *tie).rowsBetween(Window.unboundedPreceding, -1)
+    return (base.join(offsets, [label, "__b"])
+                .withColumn("__start", F.col("__off") + F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
+                .drop("__b", "__off", "__u"))
+
+
+# Copies emitted per task when a group of identical rows is expanded back.
+COPIES_PER_CHUNK = 100_000
+
+
+def _expand_copies(df: DataFrame, count_col: str) -> DataFrame:
+    """Each row repeated ``count_col`` times. A row standing for very many copies is first
+    cut into chunks that are spread over tasks, so no task emits a whole hot group."""
+    chunks = df.where(F.col(count_col) > 0).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col(count_col) - 1) / COPIES_PER_CHUNK).cast("long")))
+        .alias("__c"))
+    size = F.least(F.lit(COPIES_PER_CHUNK), F.col(count_col) - F.col("__c") * COPIES_PER_CHUNK)
+    spread = chunks.withColumn("__size", size.cast("int")).repartition(
+        F.xxhash64(*[F.col(f"`{c}`") for c in chunks.columns]))
+    return spread.select("*", F.explode(F.array_repeat(F.lit(0), F.col("__size"))).alias("__x")).drop(
+        "__c", "__size", "__x", count_col)
+
+
+def _content_assignment(df: DataFrame, label: str, seed: int, pieces) -> DataFrame:
+    """Assignment for rows without a key: identical rows are counted once (with their
+    multiplicity), ranked by a draw from their content, and each group of copies is split
+    by ``pieces(start, copies, class_rows)`` into (value, count) pairs, then expanded."""
+    cols = row_content(df)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
+    starts = _weighted_starts(counted, label, uniform_draw(cols, seed), "__m", cols)
+    parts = starts.select(*cols, F.explode(pieces(F.col("__start"), F.col("__m"), F.col("__class_rows"))).alias("__p"))
+    flat = parts.select(*cols, F.col("__p.value").alias("__value"), F.col("__p.n").alias("__n"))
+    return _expand_copies(flat, "__n")
+
+
 def stratified_split(df: DataFrame, key: Sequence[str] | None, label: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Adds ``part`` (train or test): in each class of ``label`` with c rows, exactly
     round(test_fraction * c) rows are test. ``key`` columns (or the row content) and
-    ``seed`` fix the assignment."""
-    cols = list(key) if key else row_content(df)
-    ranked = class_ranks(df, label, uniform_draw(cols, seed), tie=cols)
-    test = F.col("__rank") < F.round(F.col("__class_rows") * F.lit(test_fraction))
-    return ranked.withColumn("part", F.when(test, "test").otherwise("train")).drop("__u", "__rank", "__class_rows")
+    ``seed`` fix the assignment; without a key, identical rows are handled as one group
+    of copies."""
+    if key:
+        cols = list(key)
+        ranked = class_ranks(df, label, uniform_draw(cols, seed), tie=cols)
+        test = F.col("__rank") < F.round(F.col("__class_rows") * F.lit(test_fraction))
+        return ranked.withColumn("part", F.when(test, "test").otherwise("train")).drop("__u", "__rank", "__class_rows")
+
+    def pieces(start, copies, class_rows):
+        k = F.round(class_rows * F.lit(test_fraction)).cast("long")
+        n_test = F.greatest(F.lit(0).cast("long"), F.least(copies, k - start))
+        return F.array(F.struct(F.lit("test").alias("value"), n_test.alias("n")),
+                       F.struct(F.lit("train").alias("value"), (copies - n_test).alias("n")))
+
+    return _content_assignment(df, label, seed, pieces).withColumnRenamed("__value", "part")
 
 
 def stratified_folds(df: DataFrame, key: Sequence[str] | None, label: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Adds ``fold`` (1..k): each class is cut into k near-equal consecutive runs of its
-    ranked draws, so every fold keeps the class proportions."""
-    cols = list(key) if key else row_content(df)
-    ranked = class_ranks(df, label, uniform_draw(cols, seed), tie=cols)
-    fold = (F.floor(F.col("__rank") * F.lit(k) / F.col("__class_rows")) + 1).cast("int")
-    return ranked.withColumn("fold", fold).drop("__u", "__rank", "__class_rows")
+    ranked draws, so every fold keeps the class proportions. Without a key, identical rows
+    are handled as one group of copies that may span folds."""
+    if key:
+        cols = list(key)
+        ranked = class_ranks(df, label, uniform_draw(cols, seed), tie=cols)
+        fold = (F.floor(F.col("__rank") * F.lit(k) / F.col("__class_rows")) + 1).cast("int")
+        return ranked.withColumn("fold", fold).drop("__u", "__rank", "__class_rows")
+
+    def pieces(start, copies, class_rows):
+        # the ranks r with floor(r * k / c) = j - 1 form [ceil((j - 1) c / k), ceil(j c / k))
+        out = []
+        for j in range(1, k + 1):
+            lo = F.ceil(class_rows * F.lit(j - 1) / F.lit(k))
+            hi = F.ceil(class_rows * F.lit(j) / F.lit(k))
+            n = F.greatest(F.lit(0).cast("long"), F.least(start + copies, hi) - F.greatest(start, lo))
+            out.append(F.struct(F.lit(j).alias("value"), n.cast("long").alias("n")))
+        return F.array(*out)
+
+    return _content_assignment(df, label, seed, pieces).withColumnRenamed("__value", "fold")
 
 
 def hash_split(df: DataFrame, key: Sequence[str] | None, train_fraction: float = 0.7, seed: int = 42) -> DataFrame:

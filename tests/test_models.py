@@ -143,3 +143,20 @@ def test_hash_split_is_disjoint_and_about_seventy_percent(spark):
     parts = hash_split(df, ["key"], 0.7, 42)
     counts = {r.part: r["count"] for r in parts.groupBy("part").count().collect()}
     assert sum(counts.values()) == 5000 and abs(counts["train"] / 5000 - 0.7) < 0.03
+
+
+def test_content_split_and_folds_handle_a_large_group_of_copies(spark, monkeypatch):
+    import tessera.operators.ranking as ranking
+
+    monkeypatch.setattr(ranking, "COPIES_PER_CHUNK", 7)
+    # made-up rows without a key: one row repeated 300 times, plus distinct rows
+    rows = [(1, "same")] * 300 + [(i % 2, f"r{i}") for i in range(100)]
+    df = spark.createDataFrame(rows, "label int, v string")
+    split = stratified_split(df, None, "label", 0.2, 42)
+    counts = {(r.label, r.part): r["count"] for r in split.groupBy("label", "part").count().collect()}
+    assert counts[(1, "test")] == round(0.2 * 350) and counts[(0, "test")] == round(0.2 * 50)
+    assert sum(counts.values()) == 400 and split.where("v = 'same'").count() == 300
+    folds = stratified_folds(df, None, "label", 5, 42)
+    per = {(r.label, r.fold): r["count"] for r in folds.groupBy("label", "fold").count().collect()}
+    assert [per[(1, f)] for f in range(1, 6)] == [70] * 5 and [per[(0, f)] for f in range(1, 6)] == [10] * 5
+    assert sorted(folds.drop("fold").collect()) == sorted(df.collect())
