@@ -101,18 +101,25 @@ def director_ranking(top: DataFrame, crew: DataFrame, people: DataFrame, k: int
 
 def series_runtimes(top: DataFrame, episodes: DataFrame) -> DataFrame:
     """Per top-set series: distinct seasons, joined episode rows (a series without
-    episodes reports 1 episode and 0 seasons), its runtime and episodes x runtime."""
+    episodes reports 1 episode and 0 seasons, as a left join counts it), its runtime and
+    episodes x runtime.
+
+    Episodes are counted per series before the join (map-side partial aggregation), so a
+    series with a very large share of the episodes never reaches one task as raw rows.
+    """
     series = top.where(F.col("titleType") == "tvSeries").select("tconst", "primaryTitle", "runtimeMinutes")
     ids = F.broadcast(series.select(F.col("tconst").alias("parentTconst")))  # bounded by n
-    eps = episodes.join(ids, "parentTconst", "left_semi").select("parentTconst", "seasonNumber")
-    joined = series.join(eps, series["tconst"] == eps["parentTconst"], "left")
-    agg = joined.groupBy("tconst", "primaryTitle", "runtimeMinutes").agg(
-        F.count_distinct("seasonNumber").alias("total_seasons"),
-        F.count(F.lit(1)).alias("total_episodes"))
-    return (agg.select("tconst", "primaryTitle", "total_seasons", "total_episodes",
-                       F.col("runtimeMinutes").alias("episode_duration"),
-                       (F.col("total_episodes") * F.col("runtimeMinutes")).cast("bigint").alias("total_runtime"))
-               .orderBy(F.col("total_runtime").desc_nulls_last(), F.col("tconst")))
+    per_series = (episodes.join(ids, "parentTconst", "left_semi")
+                          .groupBy(F.col("parentTconst").alias("tconst"))
+                          .agg(F.count(F.lit(1)).alias("__episodes"), F.count_distinct("seasonNumber").alias("__seasons")))
+    joined = series.join(per_series, "tconst", "left")
+    total_episodes = F.coalesce(F.col("__episodes"), F.lit(1)).cast("bigint")
+    return (joined.select("tconst", "primaryTitle",
+                          F.coalesce(F.col("__seasons"), F.lit(0)).cast("bigint").alias("total_seasons"),
+                          total_episodes.alias("total_episodes"),
+                          F.col("runtimeMinutes").alias("episode_duration"),
+                          (total_episodes * F.col("runtimeMinutes")).cast("bigint").alias("total_runtime"))
+                  .orderBy(F.col("total_runtime").desc_nulls_last(), F.col("tconst")))
 
 
 def genre_counts(top: DataFrame) -> DataFrame:
