@@ -154,7 +154,8 @@ def _publisher(sink_dir: str, publish_format: str, publish_options: dict[str, st
 
 def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t: Thresholds = Thresholds(),
                      publish_format: str = "json", publish_options: dict[str, str] | None = None,
-                     available_now: bool = True, rocksdb_state: bool = True) -> list:
+                     available_now: bool = True, rocksdb_state: bool = True,
+                     state_partitions: int | None = None) -> list:
     """Start the detector, its publisher and the dead-letter query over a streaming
     message source.
 
@@ -164,7 +165,9 @@ def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t:
     the alert topic or to files. Invalid messages go to ``sink_dir/dead_letters``, again
     through the exactly-once file sink. With ``available_now`` the queries process what
     is available and stop (the publisher starts once the detector is done); otherwise
-    they run until stopped. Returns the started queries.
+    they run until stopped. ``state_partitions`` sets how many partitions hold the
+    per-user state when a checkpoint is first created (later runs keep that number).
+    Returns the started queries.
     """
     spark = messages.sparkSession
     if rocksdb_state:
@@ -176,8 +179,14 @@ def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t:
     valid = parsed.where(F.col("reason").isNull()).select(*TX_COLUMNS)
     alerts = detect_fraud_stream(valid, t)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
-    q_alerts = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{sink_dir}/alerts")
-                .option("checkpointLocation", f"{checkpoint_dir}/alerts").trigger(**trigger).start())
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q_alerts = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{sink_dir}/alerts")
+                    .option("checkpointLocation", f"{checkpoint_dir}/alerts").trigger(**trigger).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     dead = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "payload")
     q_dead = (dead.writeStream.format("parquet").option("path", f"{sink_dir}/dead_letters")
               .option("checkpointLocation", f"{checkpoint_dir}/dead_letters").trigger(**trigger).start())
