@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import lenient_int, parse_date
 from tessera.operators.keyed import latest_per_key
+from tessera.operators.relational import share_within
 from tessera.session import fresh_path
 from tessera.sources.lines import data_fields, decoded_lines_sql, file_headers, file_line_counts, missing_columns
 from tessera.sources.tables import export_csv, read_table, store_table
@@ -135,6 +136,14 @@ def fatalities_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rolled
 
 
+def accident_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per partition key (year, class) of the keyed accident table and their share
+    of all keyed rows: how evenly the keyed table spreads over its partitions."""
+    sizes = _keyed_table(spark, root).groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    # one row per partition key: years times classes
+    return share_within(sizes, [], "rows").orderBy(*PARTITION_KEY)
+
+
 def mean_fatalities_by(spark: SparkSession, root: str) -> DataFrame:
     rows, _ = consolidate(_lines(spark, root))
     return mean_by_dimension(rollup(keyed_load(rows)))
@@ -217,3 +226,8 @@ LOG_FATALITIES_BY_WEATHER_SQL = CONSOLIDATED_CTE + """
 SELECT value AS condicao_metereologica, avg(CASE WHEN mean_mortos > -1 THEN ln(1 + mean_mortos) END) AS mean_log_mortos
 FROM means WHERE dimension = 'condicao_metereologica' GROUP BY value
 """
+
+ACCIDENT_PARTITION_SIZES_SQL = CONSOLIDATED_CTE + """
+SELECT ano, classificacao_acidente, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM keyed GROUP BY ano, classificacao_acidente
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("fatalities_rollup", a.fatalities_rollup, a.FATALITIES_ROLLUP_SQL),
     ("mean_fatalities_by", a.mean_fatalities_by, a.MEAN_FATALITIES_BY_SQL),
     ("log_fatalities_by_weather", a.log_fatalities_by_weather, a.LOG_FATALITIES_BY_WEATHER_SQL),
+    ("accident_partition_sizes", a.accident_partition_sizes, a.ACCIDENT_PARTITION_SIZES_SQL),
     ("scholarship_raw_load", s.scholarship_raw_load, s.SCHOLARSHIP_RAW_LOAD_SQL),
     ("cleanse_scholarships", s.cleanse_scholarships, s.CLEANSE_SCHOLARSHIPS_SQL),
     ("scholarship_etl", s.scholarship_etl, s.SCHOLARSHIP_ETL_SQL),
