@@ -71,3 +71,23 @@ def test_union_all_keeps_duplicates(spark):
     b = spark.createDataFrame([(1, 2.0)], "k int, w double")
     out = union_all([a, a, b])
     assert out.count() == 3 and out.where(F.col("w").isNotNull()).count() == 1
+
+
+def test_table_stats_reports_missing_tables(spark, sf01):
+    from tessera.sources.tables import table_stats
+
+    rows = {r.table_name: r for r in table_stats(spark, sf01, ["film_titles", "no_such_table"]).collect()}
+    assert rows["no_such_table"].present is False and rows["no_such_table"].row_count is None
+    assert rows["film_titles"].present is True and rows["film_titles"].column_count == 9
+
+
+def test_inferred_csv_types(spark):
+    from tessera.sources.documents import read_csv_inferred
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "wine.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        # made-up measurements separated by semicolons
+        out.write("acidity;quality;label\n7.4;5;a\n7.8;6;b\n")
+    df = read_csv_inferred(spark, path)
+    assert dict(df.dtypes) == {"acidity": "double", "quality": "int", "label": "string"}
