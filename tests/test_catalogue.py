@@ -72,3 +72,16 @@ def test_enforce_unique_marks_stored_and_repeated_keys(spark):
                                 "titleId string, ordering int, seq int")
     got = {r.seq: r.status for r in enforce_unique(base, new, ["titleId", "ordering"], ["seq"]).collect()}
     assert got == {0: "duplicate", 1: "accepted", 2: "duplicate", 3: "accepted", 4: "accepted"}
+
+
+def test_upsert_is_idempotent_and_keeps_the_last_arrival(spark):
+    from tessera.operators.keyed import upsert_by_key
+
+    # made-up keyed rows: one key repeated many times, arrivals numbered by seq
+    base = spark.createDataFrame([(1, 7, 100, 0)], "user_id int, card_id int, ts int, seq int")
+    changes = spark.createDataFrame([(1, 7, 100 + i, i) for i in range(1, 500)] + [(2, 3, 5, 1)],
+                                    "user_id int, card_id int, ts int, seq int")
+    once = upsert_by_key(base, changes, ["user_id", "card_id"], ["seq"])
+    twice = upsert_by_key(once, changes, ["user_id", "card_id"], ["seq"])
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert {(r.user_id, r.card_id): r.ts for r in once.collect()} == {(1, 7): 599, (2, 3): 5}
