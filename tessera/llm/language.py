@@ -9,11 +9,11 @@ the language with the lowest figure wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
@@ -63,14 +63,14 @@ class Reference:
                         p = links[p]
             last = new
         # one row of moves a state; where a match ends, the next phrase begins with the same character
-        self.moves = np.full((len(moves), letters), -1, np.int32)
+        table = np.full((len(moves), letters), -1, np.int32)
         for state, out in enumerate(moves):
-            self.moves[state, list(out)] = list(out.values())
-        start = np.maximum(self.moves[0], 0)
-        missing = self.moves < 0
-        self.moves[missing] = ~np.broadcast_to(start, self.moves.shape)[missing]
-        self.moves[:, 0] = np.arange(len(moves))  # code 0 fills lanes up and matches everywhere
-        self.flat = self.moves.ravel()
+            table[state, list(out)] = list(out.values())
+        start = np.maximum(table[0], 0)
+        missing = table < 0
+        table[missing] = ~np.broadcast_to(start, table.shape)[missing]
+        table[:, 0] = np.arange(len(moves))  # code 0 fills lanes up and matches everywhere
+        self.flat = table.ravel()
         self.letters = letters
         self.bits = np.log2(max(len(codes), 2))
 
@@ -140,32 +140,30 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return LanguageModel(texts) if texts else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, lang_pred and score (0 to 1) of every row, from its whole text.
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """Language (``lang``) and score (0 to 1) of each whole text.
 
     Null texts and texts without a letter are ``und`` with score 0, as is everything without a
     model. On equal rates the language first in code-point order wins.
     """
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            rows, size = [], 0
-            for i, t in enumerate(texts):
-                if model and any(map(str.isalpha, t)):
-                    rows.append(i)
-                    size += len(t)
-                if rows and (size >= BLOCK_CHARS or i + 1 == len(texts)):
-                    langs[rows], scores[rows] = model.predict([texts[j] for j in rows])
-                    rows, size = [], 0
-            yield pd.DataFrame({"key": batch["key"], "lang_pred": langs, "score": scores})
-
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        judge, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
-
-
-def in_fold(key: str, folds: int, fold: int):
+    @F.pandas_udf("lang string, score double")
+    def judge(series: pd.Series) -> pd.DataFrame:
+        texts = [t or "" for t in series]
+        langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        rows, size = [], 0
+        for i, t in enumerate(texts):
+            if model and any(map(str.isalpha, t)):
+                rows.append(i)
+                size += len(t)
+            if rows and (size >= BLOCK_CHARS or i + 1 == len(texts)):
+                langs[rows], scores[rows] = model.predict([texts[j] for j in rows])
+                rows, size = [], 0
+        return pd.DataFrame({"lang": langs, "score": scores})
+
+    return judge(text)
+
+
+def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a row is in a fold, by the checksum of its key as text."""
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
@@ -173,5 +171,7 @@ def in_fold(key: str, folds: int, fold: int):
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, root, "documents")
-    found = identify_languages(docs, learn_languages(docs.where(~in_fold("doc_id", 3, 1))))
-    return found.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
+    model = learn_languages(docs.where(~in_fold("doc_id", 3, 1)))
+    found = docs.select("doc_id", language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), F.col("found.lang").alias("lang_pred"),
+                        "found.score")
