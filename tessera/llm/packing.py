@@ -12,6 +12,7 @@ fixed and its pieces leave the instance. Best fit, longest first, packs what rem
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import zlib
@@ -30,43 +31,19 @@ from tessera.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 ROWS_PER_RUN = 100_000
-TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words whose ids a worker remembers.
-WORDS_KEPT = 200_000
+# Ranks of the vocabulary, which give the same ids as its JSON file in a third of the time.
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+# Where the vocabulary's tokenizer splits a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """Token ids of whole texts as little-endian 32-bit bytes.
+def read_tokenizer(path: str):
+    """A byte-level BPE tokenizer from its table of ranks; no text has a special meaning to it."""
+    import tiktoken
 
-    A byte-level tokenizer cuts before every space that a visible character follows, so the
-    pieces between such spaces are encoded once and remembered. Texts with other white space
-    after a space are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if any(not w or w[0].isspace() for w in set(words)):
-            return self.ids(text)
-        known = self.known
-        fresh = [w for w in dict.fromkeys(words) if w not in known]
-        if fresh:
-            found = self.tokenizer.encode_batch_fast([f" {w}" for w in fresh], add_special_tokens=False)
-            new = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(fresh, found, strict=True)}
-            if len(known) + len(new) <= WORDS_KEPT:
-                known.update(new)
-            else:
-                known = {w: known[w] for w in set(words) if w in known} | new
-        return self.ids(first) + b"".join([known[w] for w in words])
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, key: str = "doc_id",
@@ -77,13 +54,13 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
     alone. Documents longer than ``length`` are cut so that all pieces but the first are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, close = WordTokenizer(tokenizer), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoder = read_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for own, body in zip(batch["key"], batch["text"], strict=True):
-                ids = (encoder.encode(body) if body else b"") + close
-                total = len(ids) // 4
+                tokens = encoder.encode_ordinary(body) if body else []
+                tokens.append(END_OF_DOCUMENT)
+                ids, total = np.array(tokens, "<u4").tobytes(), len(tokens)
                 ends = range((total - 1) % length + 1, total + 1, length)
                 for n, end in enumerate(ends):
                     start = ends[n - 1] if n else 0

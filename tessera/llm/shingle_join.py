@@ -111,45 +111,57 @@ def anchors(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The group of each set: the number of one of the sets that it is connected with by links."""
-    n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    owners = np.repeat(np.arange(n), sizes)[order]
-    rank = np.zeros(len(values), np.int64)
-    fresh = values[order][1:] != values[order][:-1]
-    rank[order[1:]] = np.cumsum(fresh)
-    first = np.concatenate([[0], np.flatnonzero(fresh) + 1, [len(values)]])
     ends = np.cumsum([0, *sizes])
-    group = np.arange(n)
-
-    def shares(one: int) -> tuple[np.ndarray, np.ndarray]:
-        """Common shingles and united shingles of a set with all others."""
-        own = rank[ends[one]:ends[one + 1]]
-        length = first[own + 1] - first[own]
-        at = np.repeat(first[own] - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-        common = np.bincount(owners[at], minlength=n)
-        return common, sizes[one] + sizes - common
-
-    def link(common: np.ndarray, united: np.ndarray) -> np.ndarray:
-        linked = np.flatnonzero(100 * common >= percent * united)
-        groups = np.unique(group[linked])
-        if len(groups) > 1:
-            group[np.isin(group, groups)] = groups[0]
-        return linked
-
-    cell, near = np.full(n, -1), {}
-    for pivot in range(n):
+    names, ranks = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(ranks, kind="stable")
+    owners = np.repeat(np.arange(len(sets)), sizes)[order]
+    first = np.searchsorted(ranks[order], np.arange(len(names) + 1))
+    mine = np.zeros(len(names), bool)
+    parent = list(range(len(sets)))
+
+    def root(one: int) -> int:
+        while parent[one] != one:
+            parent[one] = parent[parent[one]]
+            one = parent[one]
+        return one
+
+    def slices(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        length = end - begin
+        return np.repeat(end - np.cumsum(length), length) + np.arange(length.sum())
+
+    def compare(one: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sets that share ``least`` % with one, their common and their united shingles. Such a
+        set lacks few of its shingles, so it has one of the rarest ones."""
+        own = ranks[ends[one]:ends[one + 1]]
+        spread = first[own + 1] - first[own]
+        rarest = own[np.argsort(spread, kind="stable")[:len(own) * (100 - least) // 100 + 1]]
+        others = np.unique(owners[slices(first[rarest], first[rarest + 1])])
+        mine[own] = True
+        at = np.concatenate([[0], np.cumsum(sizes[others])[:-1]])
+        common = np.add.reduceat(mine[ranks[slices(ends[others], ends[others + 1])]].astype(np.int64), at)
+        mine[own] = False
+        united = sizes[one] + sizes[others] - common
+        near = 100 * common >= least * united
+        return others[near], common[near], united[near]
+
+    def link(one: int, others: np.ndarray) -> None:
+        for other in others.tolist():
+            a, b = root(one), root(other)
+            parent[max(a, b)] = min(a, b)
+
+    cell, near = np.full(len(sets), -1), {}
+    for pivot in range(len(sets)):
         if cell[pivot] < 0:
-            common, united = shares(pivot)
-            linked = link(common, united)
+            near[pivot], common, united = compare(pivot, max(2 * percent - 100, 0))
+            linked = near[pivot][100 * common >= percent * united]
+            link(pivot, linked)
             cell[linked[cell[linked] < 0]] = pivot
-            near[pivot] = np.flatnonzero(100 * common >= (2 * percent - 100) * united)
     for pivot, visitors in near.items():
-        for one in visitors[(cell[visitors] != pivot)]:
-            if group[one] != group[pivot]:
-                link(*shares(one))
-    return group
+        for one in visitors[cell[visitors] != pivot].tolist():
+            if root(one) != root(pivot):
+                link(one, compare(one, percent)[0])
+    return np.array([root(one) for one in range(len(sets))])
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -185,9 +197,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     sets = stored(own.select("id", describe("text").alias("set")).select("id", "set.*"), "shingle-sets")
     anchored = own.select("text").mapInPandas(anchor, "anchor bigint, number bigint")
-    before = F.lag("number").over(Window.partitionBy("anchor").orderBy("number"))
-    touching = anchored.withColumn("before", before).where("before != number").select("before", "number").distinct()
-    regions = components(touching, "before", "number")
+    least = F.first("number").over(Window.partitionBy("anchor").orderBy("number"))
+    touching = anchored.withColumn("least", least).where("least != number").select("least", "number").distinct()
+    regions = components(touching, "least", "number")
     regions = stored(regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct()), "regions")
 
     first = sets.where("size > 0").groupBy("number").agg(F.min("id").alias("id"), F.first("size").alias("size"),
@@ -223,7 +235,8 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         if held:
             yield groups()
 
-    texts = placed.join(own, "id").select("region", "a", "b", "number", "text").repartition("region", "a", "b")
+    # shuffled at every size, so that the plan for a small corpus is also the one for a large corpus
+    texts = own.join(placed.hint("merge"), "id").select("region", "a", "b", "number", "text").repartition("region", "a", "b")
     linked = stored(texts.sortWithinPartitions("region", "a", "b", "number").mapInPandas(join, "number bigint, other bigint"),
                     "set-links")
     groups = components(linked, "number", "other")
