@@ -22,7 +22,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 # Share of a source at time t, relative to its mean: 1 + ramp * (2t - 1), so ramps lie between -1 and 1.
 RAMPS = (-0.5, 0.0, 0.5)
-ROWS_PER_RUN = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -79,7 +78,7 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
                                word_count(F.col(text)).alias("size")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, ramps, share, most), "mix-targets")
     rows = targets.agg(F.sum("rows")).first()[0] or 0
-    runs = max(1, math.ceil(rows / ROWS_PER_RUN))
+    runs = max(1, math.isqrt(rows))  # so that neither a run nor the list of runs is long
     placed = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
         "key", "size", "slot", "ramp", "source_size", "target", F.xxhash64("key", F.lit(seed)).alias("draw"))
     placed = placed.withColumn("run", F.pmod("draw", F.lit(runs)))

@@ -30,7 +30,6 @@ from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-ROWS_PER_RUN = 100_000
 # Ranks of the vocabulary, which give the same ids as its JSON file in a third of the time.
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # Where the vocabulary's tokenizer splits a text before merging bytes.
@@ -196,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKEN
     """
     pieces = stored(document_pieces(docs, tokenizer, length, key, text), "pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``length`` rows
-    runs = max(1, math.ceil(sum(counts.values()) / ROWS_PER_RUN))
+    runs = max(1, math.isqrt(sum(counts.values())))  # so that neither a run nor the list of runs is long
     pieces = pieces.withColumn("run", F.pmod(F.xxhash64("key", "piece"), F.lit(runs)))
     starts = pieces.groupBy("length", "run").count().select("length", "run", F.coalesce(F.sum("count").over(
         Window.partitionBy("length").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
