@@ -117,51 +117,69 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(ranks, kind="stable")
     owners = np.repeat(np.arange(len(sets)), sizes)[order]
     first = np.searchsorted(ranks[order], np.arange(len(names) + 1))
-    mine = np.zeros(len(names), bool)
-    parent = list(range(len(sets)))
-
-    def root(one: int) -> int:
-        while parent[one] != one:
-            parent[one] = parent[parent[one]]
-            one = parent[one]
-        return one
+    spread = np.diff(first)
+    held_by = spread[ranks]
+    # a shingle that no other set has is in no intersection: what is left bounds every similarity
+    shared = np.add.reduceat((held_by > 1).astype(np.int64), ends[:-1])
+    central = np.argsort(-np.add.reduceat(held_by, ends[:-1]) / sizes, kind="stable")
+    mine, touched = np.zeros(len(names), bool), np.zeros(len(sets), bool)
+    group = np.arange(len(sets))
 
     def slices(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         length = end - begin
         return np.repeat(end - np.cumsum(length), length) + np.arange(length.sum())
 
-    def compare(one: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sets that share ``least`` % with one, their common and their united shingles. Such a
-        set lacks few of its shingles, so it has one of the rarest ones."""
+    def candidates(one: int, least: int) -> np.ndarray:
+        """The other sets that may share ``least`` % with one. Such a set lacks few of its shingles,
+        so it has one of the rarest ones."""
+        own = ranks[ends[one]:ends[one + 1]]
+        rarest = own[np.argsort(spread[own], kind="stable")[:len(own) * (100 - least) // 100 + 1]]
+        touched[owners[slices(first[rarest], first[rarest + 1])]] = True
+        touched[one] = False
+        others = np.flatnonzero(touched)
+        touched[others] = False
+        most = np.minimum(shared[others], shared[one])
+        return others[100 * most >= least * (sizes[one] + sizes[others] - most)]
+
+    def similar(one: int, others: np.ndarray, least: int) -> np.ndarray:
+        """Which of the others share ``least`` % with one."""
+        if not len(others):
+            return np.zeros(0, bool)
         own = ranks[ends[one]:ends[one + 1]]
-        spread = first[own + 1] - first[own]
-        rarest = own[np.argsort(spread, kind="stable")[:len(own) * (100 - least) // 100 + 1]]
-        others = np.unique(owners[slices(first[rarest], first[rarest + 1])])
         mine[own] = True
         at = np.concatenate([[0], np.cumsum(sizes[others])[:-1]])
-        common = np.add.reduceat(mine[ranks[slices(ends[others], ends[others + 1])]].astype(np.int64), at)
+        common = np.add.reduceat(mine[ranks[slices(ends[others], ends[others + 1])]], at, dtype=np.int64)
         mine[own] = False
-        united = sizes[one] + sizes[others] - common
-        near = 100 * common >= least * united
-        return others[near], common[near], united[near]
+        return 100 * common >= least * (sizes[one] + sizes[others] - common)
 
     def link(one: int, others: np.ndarray) -> None:
-        for other in others.tolist():
-            a, b = root(one), root(other)
-            parent[max(a, b)] = min(a, b)
-
-    cell, near = np.full(len(sets), -1), {}
-    for pivot in range(len(sets)):
+        joined = np.unique(group[others])
+        joined = joined[joined != group[one]]
+        if len(joined):
+            group[np.isin(group, joined)] = group[one]
+
+    # sets that share most with the others come first: an original draws in its edited copies
+    cell, near, done = np.full(len(sets), -1), {}, np.zeros(len(sets), bool)
+    for pivot in central.tolist():
         if cell[pivot] < 0:
-            near[pivot], common, united = compare(pivot, max(2 * percent - 100, 0))
-            linked = near[pivot][100 * common >= percent * united]
-            link(pivot, linked)
-            cell[linked[cell[linked] < 0]] = pivot
+            done[pivot] = True
+            if not len(candidates(pivot, percent)):
+                continue  # links with nothing
+            others = candidates(pivot, max(2 * percent - 100, 0))
+            others = others[similar(pivot, others, max(2 * percent - 100, 0))]
+            linked = similar(pivot, others, percent)
+            link(pivot, others[linked])
+            cell[pivot] = pivot
+            cell[others[linked & (cell[others] < 0)]] = pivot
+            near[pivot] = others[~linked]
     for pivot, visitors in near.items():
-        for one in visitors[cell[visitors] != pivot].tolist():
-            if root(one) != root(pivot):
-                link(one, compare(one, percent)[0])
-    return np.array([root(one) for one in range(len(sets))])
+        for one in visitors[~done[visitors]].tolist():
+            if group[one] != group[pivot]:
+                others = candidates(one, percent)
+                others = others[group[others] != group[one]]
+                link(one, others[similar(one, others, percent)])
+                done[one] = True
+    return group
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
