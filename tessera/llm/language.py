@@ -129,9 +129,11 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     keys = [r[0] for r in usable.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= REFERENCE_DOCS)
             .select("key").collect()]
     parts: dict[str, list[str]] = {}
-    for row in docs.where(F.col(key).isin(keys)).select(lang, text, key).orderBy(F.xxhash64(key), key, text).collect():
-        if row[0] is not None and row[1]:
-            parts.setdefault(row[0], []).append(row[1])
+    drawn_docs = docs.where(F.col(key).isin(keys) & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    drawn_docs = drawn_docs.groupBy(F.col(key).alias("key")).agg(F.min(F.struct(F.col(lang).alias("lang"), F.col(text).alias("text")))
+                                                                 .alias("doc"))
+    for row in drawn_docs.orderBy(F.xxhash64("key"), "key").select("doc.lang", "doc.text").collect():
+        parts.setdefault(row.lang, []).append(row.text)
     each = {k: -(-REFERENCE_CHARS // len(v)) for k, v in parts.items()}
     texts = {}
     for name, own in parts.items():

@@ -9,6 +9,7 @@ hidden layer turns that into a probability, whose temperature is set on texts he
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -111,24 +112,28 @@ class QualityModel:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  label: str = "quality") -> QualityModel:
-    """A model fitted on at most ``TRAINING_DOCS`` labelled documents, drawn by their keys.
+                  label: str = "quality") -> QualityModel | None:
+    """A model fitted on at most ``TRAINING_DOCS`` labelled documents, drawn by their keys, or
+    None if fewer than two are labelled.
 
-    Labels other than 0 and 1 are passed over. At least two labelled documents are needed.
+    Labels other than 0 and 1 are passed over. Of rows with the same key one is used.
     """
     usable = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
     drawn = docs.select(F.col(key).alias("key")).join(usable, "key").orderBy(F.xxhash64("key"), "label").limit(TRAINING_DOCS)
     marks = {r[0]: r[1] for r in drawn.collect()}
-    rows = docs.where(F.col(key).isin(list(marks))).select(key, text).collect()
-    rows.sort(key=lambda r: (hash(r[0]), r[1] or ""))
+    rows = docs.where(F.col(key).isin(list(marks))).groupBy(key).agg(F.min(text)).collect()
     if len(rows) < 2:
-        raise ValueError("too few labelled documents to learn from")
+        return None
+    rows.sort(key=lambda r: (zlib.crc32(str(r[0]).encode()), str(r[0])))
     return QualityModel([r[1] for r in rows], [marks[r[0]] for r in rows])
 
 
-def quality_of(text: Column, model: QualityModel) -> Column:
+def quality_of(text: Column, model: QualityModel | None) -> Column:
     """Score (0 to 1, higher for better) of each whole text. Null and empty texts are documents
-    without words and get the score of such a document."""
+    without words and get the score of such a document. Without a model every text scores 0.5."""
+    if model is None:
+        return F.lit(0.5)
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts.tolist()))
