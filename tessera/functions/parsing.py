@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal number text, scientific notation allowed ('1e+05', '-2.7', '.5').
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text: an optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -23,7 +23,7 @@ def lenient_int(col: Column | str) -> Column:
     """Text read as a decimal number (scientific notation allowed), truncated toward zero
     to ``bigint``; anything else, ``'1,5'`` included, is null."""
     c = _c(col)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double").try_cast("bigint"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def strict_int(col: Column | str, type_name: str = "bigint") -> Column:
@@ -33,24 +33,6 @@ def strict_int(col: Column | str, type_name: str = "bigint") -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(type_name))
 
 
-def decimal_number(col: Column | str, type_name: str = "double") -> Column:
-    """Decimal number text to a floating type, else null (``'N/A'`` and ``'NaN'`` are null)."""
-    c = _c(col)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(type_name))
-
-
 def parse_date(col: Column | str, fmt: str) -> Column:
     """Text to a date with a datetime pattern; invalid dates (such as 31 February) are null."""
     return F.try_to_date(_c(col), fmt)
-
-
-def nan_to_null(col: Column | str) -> Column:
-    """Floating NaN to null, so that it neither passes comparisons nor enters aggregates."""
-    c = _c(col)
-    return F.when(~F.isnan(c), c)
-
-
-def null_if_in(col: Column | str, tokens: list[str]) -> Column:
-    """Placeholder strings (exact match) to null."""
-    c = _c(col)
-    return F.when(~c.isin(tokens) | c.isNull(), c)

@@ -13,10 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import broadcast_if_small
-
-# Distinct levels a categorical column may have for its levels to be read back.
-MAX_LEVELS = 100_000
+from tessera.session import stored
 
 
 def minmax_scale(df: DataFrame, cols: Sequence[str], fitted: Mapping[str, tuple] | None = None
@@ -79,40 +76,26 @@ def string_indexes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                          "count")
 
 
-def sorted_levels(df: DataFrame, col: str) -> list[str]:
-    """Distinct non-null values of a categorical column in binary string order, read back
-    after checking their number is bounded."""
-    levels = df.select(F.col(col).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
-    found = levels.limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
-    return sorted((r.v for r in found), key=lambda v: v.encode("utf-8"))
-
-
 def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     """Dummy coding in long form: one row per (id, column, level) for every level except
     each column's first in binary order; indicator 1 when the row's value is that level,
-    else 0 (null gives 0 everywhere)."""
-    parts = []
-    for c in cols:
-        kept = sorted_levels(df, c)[1:]
-        if not kept:
-            continue
-        levels = F.array(*[F.lit(v) for v in kept])
-        parts.append(df.select(F.col(id_col), F.lit(c).alias("column_name"), F.col(c).alias("__v"),
-                               F.explode(levels).alias("level"))
-                       .select(id_col, "column_name", "level",
-                               F.when(F.col("__v") == F.col("level"), 1).otherwise(0).alias("indicator")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    else 0 (null gives 0 everywhere). A column with a single level gives no rows."""
+    levels = level_counts(df, cols)
+    first = levels.groupBy("column_name").agg(F.min("level").alias("__first"))
+    kept = stored(levels.join(first, "column_name").where("level > __first").select("column_name", "level"), "levels")
+    values = df.select(id_col, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("__v")) for c in cols])).alias("__p"))
+    return values.select(id_col, "__p.*").join(kept, "column_name").select(
+        id_col, "column_name", "level", F.when(F.col("__v") == F.col("level"), 1).otherwise(0).alias("indicator"))
 
 
 def dummy_columns(df: DataFrame, col: str, levels: Sequence[str] | None = None, prefix: str | None = None
                   ) -> tuple[DataFrame, list[str]]:
     """Wide dummy coding: one 0/1 column per level except the first in binary order."""
-    kept = list(levels) if levels is not None else sorted_levels(df, col)[1:]
+    if levels is None:  # they become columns, so their names are read back
+        found = df.select(F.col(col).cast("string").alias("v")).where("v is not null").distinct().collect()
+        levels = sorted((r.v for r in found), key=lambda v: v.encode("utf-8"))[1:]
+    kept = list(levels)
     names = []
     out = df
     for v in kept:
@@ -141,8 +124,8 @@ def target_encode(labelled: DataFrame, key: str, label: str, is_train: Column |
 
 
 def apply_encoding(df: DataFrame, encoding: DataFrame, key: str, out_col: str, default: float | None) -> DataFrame:
-    """Replace a category by its encoding (broadcast after a size check); categories
+    """Replace a category by its encoding (stored first, so that Spark knows its size); categories
     without an encoding get ``default``."""
-    enc = broadcast_if_small(encoding.select(F.col(key).alias("__k"), F.col("encoding").alias(out_col)))
+    enc = stored(encoding.select(F.col(key).alias("__k"), F.col("encoding").alias(out_col)), "encoding")
     joined = df.join(enc, df[key] == enc["__k"], "left").drop("__k")
     return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(default)))

@@ -98,11 +98,13 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 def text_postings(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     """(term, id, frequency) postings over several text fields: lower-cased, split into
-    runs of letters and digits, counted over all the fields of a row together."""
+    runs of letters and digits, counted over all the fields of a row together. Each id is
+    one row, so the terms are counted within the row and nothing is shuffled."""
     terms = F.concat(*[F.coalesce(F.regexp_extract_all(F.lower(F.col(c)), F.lit(TERM_PATTERN), 0),
                                   F.array().cast("array<string>")) for c in cols])
-    return (df.select(F.col(id_col), F.explode(terms).alias("term"))
-              .groupBy("term", id_col).agg(F.count(F.lit(1)).alias("frequency")))
+    return df.select(F.col(id_col), terms.alias("__terms")).select(
+        id_col, "__terms", F.explode(F.array_distinct("__terms")).alias("term")).select(
+        "term", id_col, F.size(F.filter("__terms", lambda t: t == F.col("term"))).cast("bigint").alias("frequency"))
 
 
 def range_distribution(df: DataFrame, key: str, split_points: Sequence[str]) -> DataFrame:
@@ -125,13 +127,3 @@ def range_distribution(df: DataFrame, key: str, split_points: Sequence[str]) ->
     out = ranges.join(counts, "range_id", "left").withColumn("awards", F.coalesce("awards", F.lit(0)).cast("bigint"))
     total = F.sum("awards").over(Window.partitionBy())  # one row per range: a handful of rows
     return out.withColumn("share", F.try_divide(F.col("awards").cast("double"), total)).orderBy("range_id")
-
-
-def resolve_references(parent: DataFrame, parent_key: str, ids_col: str, child: DataFrame,
-                       child_key: str, child_cols: Mapping[str, str]) -> DataFrame:
-    """Pair each parent row with the children its id array lists, keeping the position.
-    A parent with no list yields one row with null position, id and child fields."""
-    exploded = parent.select(F.col(parent_key), F.posexplode_outer(F.col(ids_col)).alias("position", "__ref"))
-    kids = child.select(F.col(child_key).alias("__ref"), *[F.col(src).alias(dst) for src, dst in child_cols.items()])
-    return exploded.join(kids, "__ref", "left").select(
-        parent_key, F.col("position").cast("int").alias("position"), F.col("__ref").alias(child_key), *child_cols.values())

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import broadcast_if_small
+from tessera.session import stored
 
 _MASK53 = (1 << 53) - 1
 ROWS_PER_BUCKET = 200_000
@@ -46,7 +46,7 @@ def class_ranks(df: DataFrame, label: str, draw: Column, tie: Sequence[Column] =
     w_off = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (per_bucket.select(label, "__b", F.coalesce(F.sum("__nb").over(w_off), F.lit(0)).alias("__off"))
                          .join(class_rows, label))
-    offsets = broadcast_if_small(offsets)  # one row per (class, bucket)
+    offsets = stored(offsets, "offsets")  # one row per (class, bucket)
     w_in = Window.partitionBy(label, "__b").orderBy("__u", *tie)
     ranked = base.join(offsets, [label, "__b"]).withColumn(
         "__rank", F.col("__off") + F.row_number().over(w_in) - 1)
@@ -66,7 +66,7 @@ def _weighted_starts(counted: DataFrame, label: str, draw: Column, weight: str,
     w_off = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (per_bucket.select(label, "__b", F.coalesce(F.sum("__nb").over(w_off), F.lit(0)).alias("__off"))
                          .join(class_rows.select(label, "__class_rows"), label))
-    offsets = broadcast_if_small(offsets)  # one row per (class, bucket)
+    offsets = stored(offsets, "offsets")  # one row per (class, bucket)
     w_in = Window.partitionBy(label, "__b").orderBy("__u", *tie).rowsBetween(Window.unboundedPreceding, -1)
     return (base.join(offsets, [label, "__b"])
                 .withColumn("__start", F.col("__off") + F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
@@ -164,19 +164,23 @@ def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str],
     """Adds ``cum_<v>`` = sum of ``v`` over rows whose ``order_col`` is greater than or
     equal to the row's (``order_col`` must be unique per row).
 
-    The table is range-partitioned on ``order_col`` (Spark samples the bounds), each
-    range is summed locally, and the per-range totals (one row per range) give the
-    offsets, so no task sees more than one range. ``partitions`` defaults to the
-    session's shuffle partitions.
+    The table is stored and cut into ranges at approximate quantiles of ``order_col`` (a number),
+    which are read once, so that all steps agree on them. Each range is summed locally, and the
+    per-range totals (one row per range) give the offsets, so no task sees more than one range.
+    ``partitions`` is the number of ranges and defaults to the session's shuffle partitions.
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, F.col(order_col).desc()).withColumn("__pid", F.spark_partition_id())
-    w = Window.partitionBy("__pid").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    df = stored(df, "running-sums")
+    cuts = df.approxQuantile(order_col, [i / partitions for i in range(1, partitions)], 1 / (4 * partitions))
+    cut = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]).cast("array<double>")
+    above = F.filter(cut, lambda c: F.coalesce(c > F.col(order_col), F.lit(True)))
+    ranged = df.withColumn("__range", F.size(above))
+    w = Window.partitionBy("__range").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(v).over(w).alias(f"__l_{v}") for v in value_cols])
-    totals = ranged.groupBy("__pid").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
-    w_off = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{v}").over(w_off), F.lit(0)).alias(f"__o_{v}")
-                                       for v in value_cols])
-    joined = local.join(F.broadcast(offsets), "__pid")  # one row per range: at most `partitions`
+    totals = ranged.groupBy("__range").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
+    w_off = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = totals.select("__range", *[F.coalesce(F.sum(f"__t_{v}").over(w_off), F.lit(0)).alias(f"__o_{v}")
+                                         for v in value_cols])
+    joined = local.join(F.broadcast(offsets), "__range")  # one row per range: at most `partitions`
     return joined.select(*df.columns, *[(F.col(f"__l_{v}") + F.col(f"__o_{v}")).alias(f"cum_{v}") for v in value_cols])

@@ -1,4 +1,4 @@
-"""Relational building blocks: bounded broadcast, top-k with a tie-break, shares."""
+"""Relational building blocks: top-k with a tie-break, shares."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a side may have to be broadcast after a size check.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``). Beyond the bound the frame
-    is returned unhinted, so the join falls back to a shuffle join, where adaptive
-    execution can still split skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows in ``order``. Spark plans this as a per-partition top-k followed
     by a merge of at most ``k`` rows per partition, never a full sort; the result has a
@@ -34,9 +18,3 @@ def share_within(df: DataFrame, partition: Sequence[str], col: str, alias: str =
     """Each row's share of its partition's total."""
     w = Window.partitionBy(*partition)
     return df.withColumn(alias, F.try_divide(F.col(col).cast("double"), F.sum(col).over(w)))
-
-
-def split_list(col: Column | str, sep: str = ",", null_marker: str = "\\N") -> Column:
-    """Comma-list text to an array; the null marker and null give null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull() | (c == F.lit(null_marker)), F.lit(None)).otherwise(F.split(c, sep, -1))

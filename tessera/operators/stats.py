@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.relational import broadcast_if_small
+from tessera.session import stored
 
 APPROX_ACCURACY = 10_000
 
@@ -229,7 +229,7 @@ def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5, approx: bool = F
     q = q.select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
-    joined = base.join(broadcast_if_small(q), by)  # one row per group, size checked
+    joined = base.join(stored(q, "fences"), by)  # one row per group
     inside = F.col("x").between(F.col("lo"), F.col("hi"))
     agg = joined.groupBy(by).agg(F.min(F.when(inside, F.col("x"))).alias("lower_whisker"),
                                  F.max(F.when(inside, F.col("x"))).alias("upper_whisker"),

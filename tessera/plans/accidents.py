@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import lenient_int, parse_date
 from tessera.operators.keyed import latest_per_key
 from tessera.operators.relational import share_within
-from tessera.session import fresh_path
+from tessera.session import fresh_path, stored
 from tessera.sources.lines import data_fields, decoded_lines_sql, file_headers, file_line_counts, missing_columns
-from tessera.sources.tables import export_csv, read_table, store_table
+from tessera.sources.tables import CSV_OPTIONS, export_csv, read_table, store_table
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +115,7 @@ def accident_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def accident_consolidation(spark: SparkSession, root: str) -> DataFrame:
     rows, _skipped = consolidate(_lines(spark, root))
+    rows = stored(rows, "accidents")
     path = fresh_path(spark, "exports", "accidents_consolidated")
     export_csv(rows.select(*CONSOLIDATED), path, sep=";", single_file=True)
     return rows
@@ -131,9 +132,29 @@ def accident_keyed_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fatalities_rollup(spark: SparkSession, root: str) -> DataFrame:
-    rolled = rollup(_keyed_table(spark, root))
-    export_csv(rolled, fresh_path(spark, "exports", "fatalities_rollup"), single_file=True)
-    return rolled
+    """The roll-up, also exported as one CSV file; the table ``accidents.fatalities_export``
+    always stands for the newest export."""
+    rolled = stored(rollup(_keyed_table(spark, root)), "fatalities")
+    store_table(rolled.repartition(1), "accidents", "fatalities_export", fmt="csv", options=CSV_OPTIONS)
+    return rolled.orderBy("ano", "tipo_dia", "fase_dia", "condicao_metereologica")
+
+
+# Phases of the day from dawn to night.
+DAY_PHASES = ["Amanhecer", "Pleno dia", "Anoitecer", "Plena Noite"]
+
+
+def deaths_by_phase(rolled: DataFrame) -> DataFrame:
+    """The roll-up's deaths per year and day phase with their share of the year's deaths, phases
+    from dawn to night and others last."""
+    phase = F.array_position(F.array(*map(F.lit, DAY_PHASES)), F.col("fase_dia")).cast("int")
+    sums = rolled.groupBy("ano", "fase_dia").agg(F.sum("mortos").alias("mortos"))
+    shares = share_within(sums.withColumn("phase_order", F.nullif(phase, F.lit(0))), ["ano"], "mortos")
+    return shares.select("ano", "fase_dia", "phase_order", "mortos", "share").orderBy("ano", F.col("phase_order").asc_nulls_last(), "fase_dia")
+
+
+def fatalities_by_day_phase(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = consolidate(_lines(spark, root))
+    return deaths_by_phase(rollup(keyed_load(rows)))
 
 
 def accident_partition_sizes(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keyed import delete_one, text_postings, unique_key_report, update_one
 from tessera.operators.relational import top_k
-from tessera.session import cut_lineage, fresh_path
-from tessera.sources.catalogue import CATALOGUE_TABLES, decode_dump, read_catalogue
+from tessera.session import fresh_path, stored
+from tessera.sources.catalogue import CATALOGUE_TABLES, DUMPS, decode_dump, read_catalogue, read_dump_lines
 from tessera.sources.tables import read_table, store_table
 
 CATALOGUE_DATABASE = "catalogue"
@@ -26,24 +26,16 @@ ACTING_CATEGORIES = ["actor", "actress"]
 
 # --------------------------------------------------------------------------- top set
 
-def top_set(ratings: DataFrame, titles: DataFrame, n: int = 250, oversample: int = 4) -> DataFrame:
+def top_set(ratings: DataFrame, titles: DataFrame, n: int = 250) -> DataFrame:
     """The ``n`` most-voted titles (ties by ``tconst``), with the title's columns.
 
-    Only rated titles that exist in ``titles`` qualify. Rather than joining the two full
-    tables, the ``n * oversample`` best ratings are taken first (a per-partition top-k,
-    no shuffle) and broadcast into the title scan. If at least ``n`` of them have a
-    title, every other rating ranks below all of them, so the result is exact; otherwise
-    the full join is used.
+    Only rated titles that exist in ``titles`` qualify, so the ratings are first held against
+    the title ids alone; the best ``n`` are then broadcast into the title scan.
     """
     order = [F.col("numVotes").desc(), F.col("tconst").asc()]
-    cap = n * oversample
-    candidates = top_k(ratings.select("tconst", "averageRating", "numVotes"), order, cap)
-    # candidates: at most `cap` rows; the matched titles are stored once, so the check
-    # below and the final top-k read them instead of scanning the titles again
-    joined = cut_lineage(titles.join(F.broadcast(candidates), "tconst"))
-    if joined.count() < n and candidates.count() >= cap:
-        joined = titles.join(ratings.select("tconst", "averageRating", "numVotes"), "tconst")
-    return top_k(joined, order, n)
+    rated = ratings.select("tconst", "averageRating", "numVotes").join(titles.select("tconst"), "tconst", "left_semi")
+    best = stored(top_k(rated, order, n), "top-ratings")
+    return top_k(titles.join(F.broadcast(best), "tconst"), order, n)  # best: at most n rows
 
 
 def top_titles_table(ratings: DataFrame, titles: DataFrame, n: int = 250) -> DataFrame:
@@ -74,13 +66,17 @@ def translation_mean(top: DataFrame, akas: DataFrame) -> DataFrame:
     return per_title.agg(F.round(F.avg("n"), 0).cast("double").alias("avg_translations"))
 
 
-def actor_ranking(top: DataFrame, principals: DataFrame, people: DataFrame, k: int = 10) -> DataFrame:
-    """People with the most acting credits in the top set (a person credited twice on a
-    title counts twice), ties by ``nconst``."""
+def acting_credits(top: DataFrame, principals: DataFrame) -> DataFrame:
+    """Acting credits per person in the top set; a person credited twice on a title counts twice."""
     ids = F.broadcast(top.select("tconst"))  # bounded by n
-    credits = (principals.where(F.col("category").isin(ACTING_CATEGORIES))
-                         .join(ids, "tconst", "left_semi")
-                         .groupBy("nconst").agg(F.count(F.lit(1)).alias("appearance_count")))
+    return (principals.where(F.col("category").isin(ACTING_CATEGORIES)).join(ids, "tconst", "left_semi")
+                      .groupBy("nconst").agg(F.count(F.lit(1)).alias("appearance_count")))
+
+
+def actor_ranking(top: DataFrame, principals: DataFrame, people: DataFrame, k: int = 10) -> DataFrame:
+    """People with the most acting credits in the top set, ties by ``nconst``."""
+    # stored, so that Spark sees how few they are and need not shuffle all people
+    credits = stored(acting_credits(top, principals), "credits")
     named = credits.join(people.select("nconst", F.col("primaryName").alias("actor_name")), "nconst")
     return top_k(named, [F.col("appearance_count").desc(), F.col("nconst").asc()], k).select(
         "nconst", "actor_name", "appearance_count")
@@ -93,7 +89,7 @@ def director_ranking(top: DataFrame, crew: DataFrame, people: DataFrame, k: int
     counts = (crew.join(ids, "tconst", "left_semi")
                   .select(F.explode("directors").alias("nconst"))
                   .groupBy("nconst").agg(F.count(F.lit(1)).alias("appearance_count")))
-    named = counts.join(people.select("nconst", F.col("primaryName").alias("director_name"), "deathYear"), "nconst")
+    named = stored(counts, "credits").join(people.select("nconst", F.col("primaryName").alias("director_name"), "deathYear"), "nconst")
     ranked = top_k(named, [F.col("appearance_count").desc(), F.col("nconst").asc()], k)
     return ranked.select("nconst", "director_name", "appearance_count",
                          F.when(F.col("deathYear").isNotNull(), "Deceased").otherwise("Alive").alias("status"))
@@ -162,9 +158,9 @@ def load_catalogue(spark: SparkSession, root: str, database: str = CATALOGUE_DAT
     contents, and report rows and columns of each stored table."""
     reports = []
     for name in CATALOGUE_TABLES:
-        stored = store_table(read_catalogue(spark, root, name), database, name)
-        reports.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(len(stored.columns)).cast("int").alias("column_count")))
+        table = store_table(read_catalogue(spark, root, name), database, name)
+        reports.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(table.columns)).cast("int").alias("column_count")))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -177,6 +173,13 @@ def catalogue_load(spark: SparkSession, root: str) -> DataFrame:
     return load_catalogue(spark, root)
 
 
+def catalogue_tsv_load(spark: SparkSession, root: str) -> DataFrame:
+    """The seven text dumps stored as typed tables, replacing earlier contents; returns the titles."""
+    lines = read_table(spark, root, "film_dump_lines")
+    tables = {dump: store_table(read_dump_lines(lines, dump), "catalogue_dumps", name) for dump, (name, _) in DUMPS.items()}
+    return tables["title.basics"]
+
+
 def top_titles(spark: SparkSession, root: str) -> DataFrame:
     return top_titles_table(read_catalogue(spark, root, "film_ratings"), read_catalogue(spark, root, "film_titles"))
 
@@ -189,11 +192,14 @@ def avg_translations(spark: SparkSession, root: str) -> DataFrame:
     return translation_mean(_load_top(spark, root), read_catalogue(spark, root, "film_akas", lists=False))
 
 
-def top_actors(spark: SparkSession, root: str) -> DataFrame:
+def _actors(spark: SparkSession, root: str) -> DataFrame:
     # filter the stored text before decoding, so the role filter reaches the Parquet reader
     # (the null marker is never an acting role, so the result is the same)
-    principals = decode_dump(read_table(spark, root, "film_principals").where(F.col("category").isin(ACTING_CATEGORIES)))
-    return actor_ranking(_load_top(spark, root), principals, read_catalogue(spark, root, "film_people", lists=False))
+    return decode_dump(read_table(spark, root, "film_principals").where(F.col("category").isin(ACTING_CATEGORIES)))
+
+
+def top_actors(spark: SparkSession, root: str) -> DataFrame:
+    return actor_ranking(_load_top(spark, root), _actors(spark, root), read_catalogue(spark, root, "film_people", lists=False))
 
 
 def top_directors(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keyed import expire_rows, upsert_by_key
 from tessera.operators.sequence import DEFAULT_CHUNK_SECONDS, time_chunk, with_previous
-from tessera.session import cut_lineage, fresh_path
+from tessera.session import fresh_path, stored
 from tessera.sources.messages import ARRIVAL_ORDER, dead_letters, decode_transactions, read_messages
 from tessera.sources.tables import store_table
 
@@ -163,42 +163,105 @@ def _transactions(spark: SparkSession, root: str) -> DataFrame:
     return decode_transactions(read_messages(spark, root))
 
 
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    # stored once: the history joins the transactions with a summary of themselves
+    return with_history(stored(_transactions(spark, root), "transactions"))
+
+
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     return _transactions(spark, root)
 
 
 def dead_letter_messages(spark: SparkSession, root: str) -> DataFrame:
-    return dead_letters(read_messages(spark, root))
+    """The messages that cannot be evaluated, written to the dead-letter store and read back."""
+    return stored(dead_letters(read_messages(spark, root)), "dead-letters")
 
 
 def high_frequency_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return high_frequency(with_history(_transactions(spark, root)))
+    return high_frequency(_history(spark, root))
 
 
 def high_value_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return high_value(with_history(_transactions(spark, root)))
+    return high_value(_history(spark, root))
 
 
 def country_change_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return country_change(with_history(_transactions(spark, root)))
+    return country_change(_history(spark, root))
 
 
 def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return detect_fraud(with_history(_transactions(spark, root)))
+    return detect_fraud(_history(spark, root))
 
 
-def alert_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts upserted into the keyed alert table; the table is then replayed with the
-    same alerts, which must leave it unchanged, and stored."""
-    # computed once and stored, so the replay below reads the same alerts
-    alerts = cut_lineage(detect_fraud(with_history(_transactions(spark, root)), keep_arrival=True))
-    table, rejected = latest_alert_per_card(alerts)
+def alert_upsert(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+    """Alerts upserted into ``existing``, the table that an earlier run stored (none at first),
+    which then takes its place as ``alerts.latest_alert_per_card``."""
+    alerts = stored(detect_fraud(_history(spark, root), keep_arrival=True), "alerts")
+    table, rejected = latest_alert_per_card(alerts, existing)
     # alerts without a card cannot be keyed: they go to the dead-letter output
     rejected.withColumn("reason", F.lit("missing_card_id")).write.parquet(
         fresh_path(spark, "dead_letters", "alerts_without_key"))
-    replayed, _ = latest_alert_per_card(alerts, existing=table)
-    stored = store_table(replayed, "alerts", "latest_alert_per_card")
-    return stored.select("user_id", "card_id", "timestamp")
+    return store_table(table, "alerts", "latest_alert_per_card").select("user_id", "card_id", "timestamp")
+
+
+def delays_by_hour(tx: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: transactions, the most within one second, and the median and
+    90th percentile of the seconds from purchase to arrival."""
+    arrived = F.unix_micros(F.col("broker_ts").cast("timestamp")) / 1e6
+    rows = tx.select(F.floor(arrived).alias("second"), (arrived - F.col("timestamp")).alias("delay"))
+    hour = F.timestamp_seconds(F.floor(F.col("second") / 3600) * 3600).alias("arrival_hour")
+    peaks = rows.groupBy("second").agg(F.count(F.lit(1)).alias("n")).groupBy(hour).agg(
+        F.sum("n").alias("transactions"), F.max("n").alias("peak_per_second"))
+    delays = rows.groupBy(hour).agg(F.percentile("delay", F.array(F.lit(0.5), F.lit(0.9))).alias("q"))
+    return peaks.join(delays, "arrival_hour").select(
+        "arrival_hour", "transactions", "peak_per_second", F.col("q")[0].alias("delay_p50"), F.col("q")[1].alias("delay_p90"))
+
+
+def transaction_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return delays_by_hour(stored(_transactions(spark, root), "transactions"))
+
+
+def _with_alerts(tx: DataFrame) -> DataFrame:
+    alerts = stored(detect_fraud(with_history(tx)).select("partition", "offset", "fraud_type"), "alerts")
+    return tx.join(alerts, ["partition", "offset"], "left")
+
+
+def archive_transactions(tx: DataFrame) -> DataFrame:
+    """Every transaction once, as first delivered, with its purchase date and the alert it raised;
+    those without an id are all kept. A later delivery changes nothing that is already there."""
+    first = tx.where("transaction_id is not null").groupBy("transaction_id").agg(
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first")).select("first.partition", "first.offset")
+    marked = _with_alerts(tx)
+    kept = marked.where("transaction_id is not null").join(first, ["partition", "offset"], "left_semi").unionByName(
+        marked.where("transaction_id is null"))
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    return kept.select("partition", "offset", day.alias("purchase_date"), "timestamp", "transaction_id", "user_id", "card_id",
+                       "site_id", "value", "location_id", "country", "fraud_type")
+
+
+def transaction_archive(spark: SparkSession, root: str) -> DataFrame:
+    rows = archive_transactions(stored(_transactions(spark, root), "transactions"))
+    return store_table(rows, "transactions", "archive", partition_by=["purchase_date"]).select(*rows.columns)
+
+
+def blocklist(tx: DataFrame) -> DataFrame:
+    """Every card, user and site with an alert: since when it is known, its alerts and
+    transactions, and how many of these arrived after the first alerted one."""
+    entities = F.array(*[F.struct(F.lit(kind).alias("entity"), F.col(f"{kind}_id").alias("entity_id"))
+                         for kind in ("card", "user", "site")])
+    rows = _with_alerts(tx).select(F.struct(*ARRIVAL_ORDER).alias("arrival"), F.col("fraud_type").isNotNull().alias("alerted"),
+                                   F.explode(entities).alias("e")).select("e.*", "arrival", "alerted").where("entity_id is not null")
+    known = stored(rows.where("alerted").groupBy("entity", "entity_id").agg(
+        F.min("arrival").alias("first"), F.count(F.lit(1)).alias("alerts")), "known-entities")
+    return rows.join(known, ["entity", "entity_id"]).groupBy("entity", "entity_id").agg(
+        F.first("first.broker_ts").alias("known_since"), F.first("alerts").alias("alerts"), F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("arrival") > F.col("first")).alias("later_transactions")).select(
+        "entity", "entity_id", "known_since", "alerts", "transactions", (F.col("alerts") / F.col("transactions")).alias("alert_share"),
+        "later_transactions")
+
+
+def fraud_blocklist(spark: SparkSession, root: str) -> DataFrame:
+    return blocklist(stored(_transactions(spark, root), "transactions"))
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
@@ -211,7 +274,7 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
 
 
 def fraud_alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return alert_summary(detect_fraud(with_history(_transactions(spark, root))))
+    return alert_summary(detect_fraud(_history(spark, root)))
 
 
 # Retention parameters: the instant the retention is evaluated at, and the period kept.

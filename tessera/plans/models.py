@@ -99,8 +99,9 @@ ROWS_PER_PARTITION = 100_000
 
 
 def training_frame(df: DataFrame, rows: int) -> DataFrame:
-    """Cache a training frame with partitions sized to its rows (``rows`` known)."""
-    return df.coalesce(max(1, -(-rows // ROWS_PER_PARTITION))).persist()
+    """Cache a training frame in partitions sized to its rows (``rows`` known); the steps before
+    it keep their own partitions."""
+    return df.repartition(max(1, -(-rows // ROWS_PER_PARTITION))).persist()
 
 
 def _save(model, name: str, spark: SparkSession) -> str:
@@ -184,7 +185,7 @@ def _encode(train: DataFrame, others: list[DataFrame], min_samples: float, smoot
         for c in TIP_CATEGORICAL:
             df = apply_encoding(df, encodings[c], c, f"{c}_enc", prior)
         out.append(df)
-    return out, bounds, encodings
+    return out, bounds, encodings, prior
 
 
 TIP_FEATURES = [f"{c}_scaled" for c in TIP_NUMERIC] + [f"{c}_enc" for c in TIP_CATEGORICAL]
@@ -203,7 +204,7 @@ def train_tip_model(trips: DataFrame, card_only: bool = False, seed: int = SEED,
     base = tip_features(survivors)
     split = cut_lineage(stratified_split(base, None, "label", 0.2, seed))
     train, test = split.where(F.col("part") == "train").drop("part"), split.where(F.col("part") == "test").drop("part")
-    (train_enc, test_enc), bounds, encodings = _encode(train, [test], min_samples, smoothing)
+    (train_enc, test_enc), bounds, encodings, prior = _encode(train, [test], min_samples, smoothing)
     assembler = VectorAssembler(inputCols=TIP_FEATURES, outputCol="features")
     folded = stratified_folds(assembler.transform(train_enc), None, "label", folds, seed).select(
         "features", "label", "fold")
@@ -237,15 +238,18 @@ def train_tip_model(trips: DataFrame, card_only: bool = False, seed: int = SEED,
         (k, float(counts.get(cell, 0))) for k, cell in (("tp", (1, 1)), ("fp", (0, 1)), ("tn", (0, 0)), ("fn", (1, 0)))]
     report = trips.sparkSession.createDataFrame([(k, float(v) if v is not None else None) for k, v in metrics],
                                                 "metric string, value double")
-    return report, final, bounds, encodings
+    return report, final, bounds, encodings, prior
 
 
 def tip_model(spark: SparkSession, root: str) -> DataFrame:
-    report, model, _bounds, encodings = train_tip_model(read_table(spark, root, "taxi_trips"))
+    report, model, bounds, encodings, prior = train_tip_model(read_table(spark, root, "taxi_trips"))
     folder = fresh_path(spark, "models", "tip_logistic")
     model.save(f"{folder}/model")
     for c, enc in encodings.items():
         enc.write.parquet(f"{folder}/encoding_{c}")
+    # what applying the model needs besides: each measure's bounds, and the encoding of unseen categories
+    scaling = [(c, lo, hi, prior) for c, (lo, hi) in bounds.items()]
+    spark.createDataFrame(scaling, "column_name string, low double, high double, prior double").write.parquet(f"{folder}/scaling")
     return report
 
 
@@ -354,7 +358,7 @@ def cv_neural(df: DataFrame, features: Sequence[str], label: str, hidden: int =
     folded = training_frame(folded, folded.count())
     z = [f"{c}_z" for c in features]
     assembler = VectorAssembler(inputCols=z, outputCol="features")
-    classes = max(2, len(data.select("label").distinct().limit(1000).collect()))
+    classes = max(2, int(data.agg(F.max("label")).first()[0] or 0) + 1)  # labels count from 0
     net = MultilayerPerceptronClassifier(layers=[len(features), hidden, classes], maxIter=max_iter, tol=tol, seed=seed)
     def fold_accuracy(f: int):
         def run():

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -41,18 +41,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for this session: ``spark.checkpoint.dir`` when set,
-    otherwise a private folder made once per application (local runs only)."""
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None)
+    """The shared folder for this session: the checkpoint folder that is set, as
+    ``spark.checkpoint.dir`` or on the context. Only a local session without one gets a private
+    folder, made once; on a cluster executors could not see it, so there that is an error."""
+    context = spark.sparkContext
+    if context.applicationId in _LOCAL_FALLBACK:
+        return _LOCAL_FALLBACK[context.applicationId]
+    configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    app_id = spark.sparkContext.applicationId
-    if app_id not in _LOCAL_FALLBACK:
-        folder = tempfile.mkdtemp(prefix="tessera-")
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-        _LOCAL_FALLBACK[app_id] = folder
-    return _LOCAL_FALLBACK[app_id]
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="tessera-")
+    context.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+    _LOCAL_FALLBACK[context.applicationId] = folder
+    return folder
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
@@ -65,6 +68,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return shared_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, *name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder and read back: later steps read
+    the same rows instead of computing them again, and Spark plans joins from their real size."""
+    path = fresh_path(df.sparkSession, "intermediate", *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create a catalogue database, located in the shared folder, if it is absent."""
     location = shared_path(spark, "warehouse", f"{database}.db")

@@ -7,8 +7,8 @@ dropped over the years are read correctly in one pass:
 
 1. the header lines give one small row per file: its encoding and, for every wanted
    column, the column's position in that file (0 when absent);
-2. that per-file table is broadcast (after a size check) to the data lines, which are
-   decoded and split once; each wanted field is picked by its file's position.
+2. that per-file table is stored and joined to the data lines (Spark broadcasts it if its
+   size allows), which are decoded and split once; each wanted field is picked by its file's position.
 
 No file is read on the driver and no per-file job is run; a file holding a large share
 of the lines is spread over as many tasks as its lines occupy.
@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import broadcast_if_small
+from tessera.session import stored
 
 UTF8_BOM = bytes.fromhex("efbbbf")
 UTF8 = "UTF-8"
@@ -62,7 +62,7 @@ def data_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str], se
     data line of the files in ``headers`` (files absent from ``headers`` are skipped).
     An absent column or a missing trailing field is null; so is an empty field when
     ``empty_as_null``."""
-    positioned = broadcast_if_small(with_positions(headers, columns))  # one row per file
+    positioned = stored(with_positions(headers, columns), "headers")  # one row per file
     data = lines.where((F.col("line_no") > 1) & (F.length("line") > 0))
     joined = data.join(positioned, "source_file")
     fields = F.split(_decode(F.col("line"), F.col("encoding") == UTF8), sep, -1)

@@ -30,14 +30,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """All messages with their payload fields typed, and for invalid messages the reason:
     ``malformed_json`` when the payload is not a JSON object, else the first missing
     required field. The payload is parsed once."""
-    is_object = F.json_object_keys("payload").isNotNull()
+    # read strictly as the only element of a list, so that nothing may follow the object
+    alone = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    is_object = F.coalesce(F.col("payload").rlike(r"^\s*\{") & alone.isNotNull()
+                           & F.try_variant_get(alone, "$[1]", "variant").isNull(), F.lit(False))
     # The parse is emitted through a one-element generator: filters on its fields (the
     # valid/invalid split below) then stay above it instead of being pushed down with a
     # copy of the parse per referenced field, so each payload is parsed exactly once.
     parsed = messages.select("*", F.inline(F.array(F.struct(
-        is_object.alias("__object"), F.from_json("payload", PAYLOAD_SCHEMA).alias("__j")))))
+        is_object.alias("__object"), F.from_json("payload", PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"}).alias("__j")))))
     country = F.col("__j.country")
-    fields = [F.when(F.col("__object"), F.col(f"__j.{name}")).alias(name) for name in INTEGER_FIELDS + ["value"]]
+    fields = [F.when(F.col("__object"), F.col(f"__j.{name}")).alias(name) for name in INTEGER_FIELDS]
+    # NaN and infinite amounts are no JSON numbers
+    fields.append(F.when(F.col("__object") & (F.abs("__j.value") < float("inf")), F.col("__j.value")).alias("value"))
     fields.append(F.when(F.col("__object") & (F.schema_of_variant(country) == "STRING"),
                          F.try_variant_get(country, "$", "string")).alias("country"))
     typed = parsed.select(*messages.columns, "__object", *fields)

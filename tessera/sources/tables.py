@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from pyspark.sql import types as T
 from tessera.session import ensure_database, fresh_path
 
 
+# Values keep their spaces, quotes and backslashes; an empty text reads back as null.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -23,13 +29,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def store_table(df: DataFrame, database: str, table: str, partition_by: Sequence[str] = (),
-                cluster_by: Sequence[str] = ()) -> DataFrame:
+                cluster_by: Sequence[str] = (), fmt: str = "parquet", options: Mapping[str, object] | None = None) -> DataFrame:
     """Replace a catalogue table with ``df`` and return the stored table.
 
     The database is created (in the shared folder) if absent. Each version of the table
-    is written to a location no earlier version used and the catalogue entry is then
-    pointed at it, so readers see either the old or the new contents and no stored file
-    is ever deleted by a rerun. ``partition_by`` writes one directory per value, null
+    is written to a location no earlier version used, under a name of its own, which then
+    takes the table's place: a failed write leaves the old contents, and no stored file is
+    ever deleted by a rerun. ``partition_by`` writes one directory per value, null
     included; ``cluster_by`` sorts rows inside each file so Parquet min/max statistics
     can skip row groups on those columns.
     """
@@ -43,20 +49,16 @@ def store_table(df: DataFrame, database: str, table: str, partition_by: Sequence
     if partition_by or cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     location = fresh_path(spark, "warehouse", f"{database}.db", table)
-    writer = out.write.mode("errorifexists").format("parquet").option("path", location)
+    writer = out.write.mode("errorifexists").format(fmt).options(**(options or {})).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    name = f"`{database}`.`{table}`"
+    name, new = f"`{database}`.`{table}`", f"`{database}`.`{table}_{uuid.uuid4().hex[:12]}`"
+    writer.saveAsTable(new)
     spark.sql(f"DROP TABLE IF EXISTS {name}")  # external table: its files stay
-    writer.saveAsTable(name)
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
     return spark.table(name)
 
 
-def materialize(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Store a query result for reuse (create-table-as-select with replace semantics)."""
-    return store_table(df, database, table)
-
-
 def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
     """UTF-8 CSV export with a header to a new location (``path`` must not exist yet;
     jobs pass a fresh path per run, so a rerun replaces the export without deleting
@@ -66,14 +68,13 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fal
     parallel because the single partition is made by a shuffle, not by ``coalesce``.
     """
     out = df.repartition(1) if single_file else df
-    (out.write.mode("errorifexists").option("header", True).option("sep", sep)
-        .option("encoding", "UTF-8").csv(path))
+    out.write.mode("errorifexists").options(**CSV_OPTIONS, sep=sep).csv(path)
     return path
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
     """Read back a CSV written by :func:`export_csv`."""
-    return spark.read.option("header", True).option("sep", sep).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, sep=sep).schema(schema).csv(path)
 
 
 def table_stats(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:

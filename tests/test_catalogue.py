@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import catalogue as c
 from tests.oracle import assert_same_rows
@@ -54,12 +55,12 @@ def test_update_and_delete_touch_only_lowest_id(spark):
     assert sorted(none.collect()) == sorted(people.collect())
 
 
-def test_top_set_falls_back_when_best_ratings_lack_titles(spark):
-    # made-up ratings whose best entries have no title, forcing the full join
+def test_top_set_when_best_ratings_lack_titles(spark):
+    # made-up ratings whose best entries have no title
     ratings = spark.createDataFrame([(f"r{i}", 5.0, 1000 - i) for i in range(20)] + [("t1", 1.0, 1), ("t2", 2.0, 2)],
                                     "tconst string, averageRating float, numVotes int")
     titles = spark.createDataFrame([("t1", "movie"), ("t2", "short")], "tconst string, titleType string")
-    top = c.top_set(ratings, titles, n=2, oversample=2).collect()
+    top = c.top_set(ratings, titles, n=2).collect()
     assert [r.tconst for r in top] == ["t2", "t1"]
 
 
@@ -85,3 +86,21 @@ def test_upsert_is_idempotent_and_keeps_the_last_arrival(spark):
     twice = upsert_by_key(once, changes, ["user_id", "card_id"], ["seq"])
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {(r.user_id, r.card_id): r.ts for r in once.collect()} == {(1, 7): 599, (2, 3): 5}
+
+
+def test_text_dumps_are_read_literally(spark):
+    from tessera.sources.catalogue import read_dump_lines
+
+    header = "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres"
+    # made-up dump lines with quotes, a backslash, a year that is no number and missing last fields
+    lines = [header, 't1\tmovie\t"Open\t back\\\t0\t19??\t\\N\t90\tDrama,Comedy', "t2\tshort\tB\t\\N\t1\t1999"]
+    df = spark.createDataFrame([("title.basics.tsv", i + 1, line) for i, line in enumerate(lines)], "source_file string, line_no int, line string")
+    rows = [tuple(r)[2:] for r in read_dump_lines(df, "title.basics").orderBy("line_no").collect()]
+    assert rows == [("t1", "movie", '"Open', " back\\", 0, None, None, 90, ["Drama", "Comedy"]),
+                    ("t2", "short", "B", None, 1, 1999, None, None, None)]
+
+
+def test_top_set_takes_rated_titles_only_and_breaks_ties_by_id(spark):
+    ratings = spark.createDataFrame([("a", 1.0, 5), ("b", 2.0, 9), ("c", 3.0, 5), ("d", 4.0, 99)], "tconst string, averageRating double, numVotes int")
+    titles = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C"), ("e", "E")], "tconst string, primaryTitle string")
+    assert [r.tconst for r in c.top_set(ratings, titles, 2).orderBy(F.desc("numVotes")).collect()] == ["b", "a"]

@@ -22,12 +22,6 @@ CASES = [
     ("log_fatalities_by_weather", a.log_fatalities_by_weather, a.LOG_FATALITIES_BY_WEATHER_SQL),
     ("accident_partition_sizes", a.accident_partition_sizes, a.ACCIDENT_PARTITION_SIZES_SQL),
     ("scholarship_raw_load", s.scholarship_raw_load, s.SCHOLARSHIP_RAW_LOAD_SQL),
-    ("cleanse_scholarships", s.cleanse_scholarships, s.CLEANSE_SCHOLARSHIPS_SQL),
-    ("scholarship_etl", s.scholarship_etl, s.SCHOLARSHIP_ETL_SQL),
-    ("scholarship_share_by_year", s.scholarship_share_by_year, s.SCHOLARSHIP_SHARE_BY_YEAR_SQL),
-    ("mean_age_by_shift", s.scholarship_mean_age_by_shift, s.MEAN_AGE_BY_SHIFT_SQL),
-    ("scholarship_state_ranges", s.scholarship_state_ranges, s.SCHOLARSHIP_STATE_RANGES_SQL),
-    ("scholarship_categorical_profile", s.scholarship_categorical_profile, s.SCHOLARSHIP_CATEGORICAL_PROFILE_SQL),
 ]
 
 

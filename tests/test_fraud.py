@@ -128,3 +128,44 @@ def test_retention_does_not_depend_on_the_session_time_zone(spark, sf01):
         assert f.message_retention(spark, sf01).count() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_payloads_that_are_no_strict_json_are_rejected(spark):
+    good = _tx(5, 2.5, "BR")
+    msgs = _messages(spark, [good, good.replace("2.5", '"NaN"'), good.replace("2.5", '"Infinity"'), good.replace('"', "'"), good + " x",
+                             good + good, good + "," + good, good.replace("2.5", "NaN"), " " + good + "\n", None, good.replace("2.5", "1e999")])
+    reasons = {r.offset: r.reason for r in dead_letters(msgs).collect()}
+    assert reasons == {1: "missing_value", 2: "missing_value", 10: "missing_value"} | dict.fromkeys((3, 4, 5, 6, 7, 9), "malformed_json")
+    assert sorted(r.offset for r in decode_transactions(msgs).collect()) == [0, 8]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archive_blocklist_and_delays(spark, data_dir, scale):
+    """The three views of all transactions against plain Python over the decoded rows."""
+    root = os.path.join(data_dir, scale)
+    tx = sorted(f.decode_messages(spark, root).collect(), key=lambda r: (r.broker_ts, r.partition, r.offset))
+    alerts = {(r.partition, r.offset): r.fraud_type for r in f.fraud_alerts(spark, root).collect()}
+    seen, want = set(), {}
+    for r in tx:
+        if r.transaction_id is None or r.transaction_id not in seen:
+            want[r.partition, r.offset] = (dt.datetime.fromtimestamp(r.timestamp, dt.timezone.utc).date(), r.value,
+                                           alerts.get((r.partition, r.offset)))
+            seen.add(r.transaction_id)
+    archive = f.transaction_archive(spark, root).collect()
+    assert {(r.partition, r.offset): (r.purchase_date, r.value, r.fraud_type) for r in archive} == want and len(archive) == len(want)
+    known: dict = {}
+    for r in tx:
+        for kind in ("card", "user", "site"):
+            entity = kind, r[f"{kind}_id"]
+            alerted = (r.partition, r.offset) in alerts
+            if entity[1] is not None:
+                since, hits, rows, later = known.get(entity, (None, 0, 0, 0))
+                known[entity] = (since or (r.broker_ts if alerted else None), hits + alerted, rows + 1, later + (since is not None))
+    got = {(r.entity, r.entity_id): (r.known_since, r.alerts, r.transactions, r.later_transactions)
+           for r in f.fraud_blocklist(spark, root).collect()}
+    assert got == {k: v for k, v in known.items() if v[1]}
+    hours: dict = {}
+    for r in tx:
+        hours.setdefault(r.broker_ts.replace(minute=0, second=0, microsecond=0), []).append(r)
+    delays = {r.arrival_hour: r for r in f.transaction_delay_by_hour(spark, root).collect()}
+    assert {k: r.transactions for k, r in delays.items()} == {k: len(v) for k, v in hours.items()}

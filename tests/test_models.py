@@ -160,3 +160,19 @@ def test_content_split_and_folds_handle_a_large_group_of_copies(spark, monkeypat
     per = {(r.label, r.fold): r["count"] for r in folds.groupBy("label", "fold").count().collect()}
     assert [per[(1, f)] for f in range(1, 6)] == [70] * 5 and [per[(0, f)] for f in range(1, 6)] == [10] * 5
     assert sorted(folds.drop("fold").collect()) == sorted(df.collect())
+
+
+def test_one_hot_without_a_second_level(spark):
+    from tessera.operators.features import one_hot_long
+
+    df = spark.createDataFrame([("1", "a", None), ("2", None, None)], "id string, v string, w string")
+    assert one_hot_long(df, "id", ["v", "w"]).collect() == []
+
+
+def test_auc_of_many_scores_is_exact_and_stable(spark):
+    rows = spark.range(200_000).select((F.rand(3) + F.col("id") % 2 * 0.2).alias("score"), (F.col("id") % 2).cast("int").alias("label"))
+    got = rows.toPandas()
+    rank = got["score"].rank()
+    pos = int((got["label"] == 1).sum())
+    want = (rank[got["label"] == 1].sum() - pos * (pos + 1) / 2) / (pos * (len(got) - pos))
+    assert {round(roc_auc(rows).first().auc, 12) for _ in range(3)} == {round(want, 12)}

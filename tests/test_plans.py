@@ -16,12 +16,22 @@ def plan_of(df) -> str:
 
 
 def test_top_actors_filters_at_scan_and_broadcasts_top_set(spark, sf01):
-    plan = plan_of(catalogue.top_actors(spark, sf01))
+    plan = plan_of(catalogue.acting_credits(catalogue._load_top(spark, sf01), catalogue._actors(spark, sf01)))
     assert re.search(r"PushedFilters: \[[^\]]*In\(category", plan), plan
     assert "BroadcastExchange" in plan and "LeftSemi" in plan
     assert "ReadSchema: struct<tconst:string,nconst:string,category:string>" in plan
 
 
+@pytest.mark.parametrize("job", [catalogue.top_actors, catalogue.top_directors, catalogue.title_postings])
+def test_people_and_terms_are_not_shuffled(spark, sf01, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")  # less than all people take
+    try:
+        assert "Exchange hashpartitioning" not in plan_of(job(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_describe_reads_only_the_measured_columns(spark, sf01):
     plan = plan_of(taxi.taxi_describe(spark, sf01))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
