@@ -4,10 +4,10 @@ The Jaccard distance of two sets is a metric, but nearly all documents are at di
 each other and from any pivot, so pivots alone cannot part a corpus. The join therefore works in
 two steps.
 
-1. Regions. Two sets that are similar enough differ in at most k shingles. If the range of
-   shingle hashes is cut into more than k parts, the sets agree in one of them. Every document
-   goes by the hashes of its parts (its anchors); documents that share an anchor, directly or
-   through others, make up a region. No link crosses regions.
+1. Regions. Put all shingles into one order, rare ones first. Two similar sets then have a
+   shingle in common among the first of each, as many as the larger may lack and one more.
+   Documents that share such a shingle, directly or through others, make up a region. No link
+   crosses regions, and a passage that many documents quote does not tie them together.
 2. Pivots. Within a region, a document not yet placed becomes a pivot and draws in everything
    within the distance r of it. Then only pairs from two pivots' cells can still be missing, and
    by the triangle inequality both of such a pair lie within 2r of the other's pivot. These
@@ -18,10 +18,7 @@ A region with very many shingles is cut into blocks, and every two blocks are jo
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +33,6 @@ from tessera.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 SHINGLES_PER_BLOCK = 4_000_000
 _ODD = 0x9E3779B97F4A7C15
-_LARGEST = 1 << 40
 
 
 def shingle_sets(block: Words, words: int) -> Iterator[np.ndarray]:
@@ -65,48 +61,15 @@ def set_number(shingles: np.ndarray) -> int:
     return int((mix(shingles ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
 
 
-@cache
-def _sizes(percent: int) -> list[int]:
-    """First sizes of the size classes: similar sets are in the same or in neighbouring ones."""
-    out = [1]
-    while out[-1] < _LARGEST:
-        out.append(out[-1] * 100 // percent + 1)
-    return out
-
-
-@cache
-def _parts(size_class: int, percent: int) -> tuple[np.ndarray, int]:
-    """Bounds of the parts for sets of which the larger is in a class, and how many of the equal
-    parts two similar sets may have that hold less than two shingles."""
-    largest = _sizes(percent)[size_class + 1] - 1
-    differ = 2 * largest * (100 - percent) // (100 + percent)
-    spare = differ // 8
-    count = differ + 1 + spare if differ else 0
-    return np.array([(i << 64) // max(count, 1) for i in range(1, count)], np.uint64), spare if count else -1
-
-
-def anchors(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which two different sets have one in common if they are similar.
-
-    Similar sets agree in more than ``spare`` parts. Parts with less than two shingles are used
-    only by sets that have more than ``spare`` of them: they are the ones that unlike documents
-    share by chance.
-    """
-    out = []
-    sums = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64, out=sums[1:])
-    own = bisect_right(_sizes(percent), len(shingles)) - 1
-    for size_class in (own, own + 1):
-        bounds, spare = _parts(size_class, percent)
-        if spare < 0:
-            continue
-        cut = np.concatenate([[0], np.searchsorted(shingles, bounds), [len(shingles)]])
-        held = np.diff(cut)
-        number = np.arange(len(held), dtype=np.uint64) + np.uint64(size_class << 40)
-        number = mix((sums[cut[1:]] - sums[cut[:-1]]) ^ mix(number))
-        full = held > 1
-        out.append(number if len(full) - full.sum() > spare else number[full])
-    return np.concatenate(out) if out else shingles[:0]
+def leading(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles among which a set's first ones are, and how many of them are not: the last by
+    frequency. In the order of all shingles even ones stand before odd ones, so that only half of
+    them need counting; odd ones follow by value."""
+    first = len(shingles) * (100 - percent) // 100 + 1
+    even = shingles[shingles & np.uint64(1) == 0]
+    if len(even) < first:
+        even = np.concatenate([even, shingles[shingles & np.uint64(1) == 1][:first - len(even)]])
+    return even, max(len(even) - first, 0)
 
 
 def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -200,23 +163,28 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         rows = [(len(s), set_number(s)) for _, block in blocks(texts.tolist()) for s in shingle_sets(block, words)]
         return pd.DataFrame(rows, columns=["size", "number"])
 
-    def anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
             for _, block in blocks(batch["text"].tolist()):
-                found, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                found, about = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
                 for own_set in shingle_sets(block, words):
                     number = set_number(own_set)
                     if len(own_set) and number not in seen:
                         seen.add(number)
-                        found.append(anchors(own_set, percent))
-                        numbers.append(np.full(len(found[-1]), number))
-                yield pd.DataFrame({"anchor": np.concatenate(found).astype(np.int64), "number": np.concatenate(numbers)})
+                        first, spare = leading(own_set, percent)
+                        found.append(first)
+                        about.append(np.tile(np.array([[number, spare]], np.int64), (len(first), 1)))
+                number, spare = np.concatenate(about).T
+                yield pd.DataFrame({"shingle": np.concatenate(found).astype(np.int64), "number": number, "spare": spare})
 
     sets = stored(own.select("id", describe("text").alias("set")).select("id", "set.*"), "shingle-sets")
-    anchored = own.select("text").mapInPandas(anchor, "anchor bigint, number bigint")
-    least = F.first("number").over(Window.partitionBy("anchor").orderBy("number"))
-    touching = anchored.withColumn("least", least).where("least != number").select("least", "number").distinct()
+    leads = own.select("text").mapInPandas(lead, "shingle bigint, number bigint, spare bigint")
+    shared = leads.withColumn("held_by", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("held_by > 1")
+    last = F.dense_rank().over(Window.partitionBy("number").orderBy(F.desc("held_by"), F.desc("shingle")))
+    first_ones = shared.withColumn("last", last).where("last > spare")
+    least = F.min("number").over(Window.partitionBy("shingle"))
+    touching = first_ones.withColumn("least", least).where("least != number").select("least", "number").distinct()
     regions = components(touching, "least", "number")
     regions = stored(regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct()), "regions")
 
