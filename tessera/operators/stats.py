@@ -2,11 +2,8 @@
 tables (one row per column, pair, bin or group).
 
 NaN is turned into null before any statistic, so it neither passes comparisons nor
-enters aggregates. Quartiles are exact by default (``percentile``, linear interpolation
-at position ``q * (n - 1)``); its buffer holds one count per distinct value, so every
-function that takes quartiles also accepts ``approx=True`` for inputs whose distinct
-values would not fit in memory (``percentile_approx``, relative rank error
-``1 / accuracy``).
+enters aggregates. Quartiles are exact, with linear interpolation at position
+``q * (n - 1)``, and are found over many tasks (:func:`exact_quantiles`).
 """
 
 from __future__ import annotations
@@ -31,17 +28,59 @@ def clean(df: DataFrame, col: str) -> Column:
     return c
 
 
-def quantiles(c: Column, qs: Sequence[float], approx: bool = False, accuracy: int = APPROX_ACCURACY) -> Column:
-    """An array of quantiles of ``c`` (nulls ignored)."""
-    if approx:
-        return F.percentile_approx(c, list(qs), accuracy)
-    return F.percentile(c, F.array(*[F.lit(float(q)) for q in qs]))
-
-
 def _stack(row_exprs: Sequence[Column]) -> Column:
     return F.explode(F.array(*row_exprs))
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by: str | None = None) -> DataFrame:
+    """One row per column, or per column and value of ``by``: ``column_name``, ``by``,
+    ``count`` and ``quantiles``, an array with one number for each of ``qs``. Nulls and NaN
+    are ignored; a column without other values has no row.
+
+    Equal values are counted first. The distinct values are then parted into ranges at
+    approximate quantiles, and only the ranges that hold a wanted rank are sorted, each in a
+    task of its own, so no task holds all the distinct values.
+    """
+    keys = ["column_name", "by"]
+    values = df.select((F.col(by) if by else F.lit(None).cast("int")).alias("by"), _stack(
+        [F.struct(F.lit(name).alias("column_name"), clean(df, name).alias("x")) for name in cols]).alias("v"))
+    counts = stored(values.select("by", "v.*").where("x is not null").groupBy(*keys, "x").agg(
+        F.count(F.lit(1)).alias("n")), "value-counts")
+    ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = stored(counts.groupBy(*keys).agg(
+        F.percentile_approx("x", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts"),
+        F.sum("n").alias("count")), "value-cuts")
+
+    def same_keys(a: DataFrame, b: DataFrame) -> Column:
+        return (a["column_name"] == b["column_name"]) & a["by"].eqNullSafe(b["by"])
+
+    ranged = counts.join(cuts, same_keys(counts, cuts)).select(
+        counts["column_name"], counts["by"], "x", "n", "count",
+        F.size(F.filter("cuts", lambda cut: cut < F.col("x"))).alias("range"))
+    before = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    spans = ranged.groupBy(*keys, "count", "range").agg(F.sum("n").alias("held")).withColumn(
+        "before", F.coalesce(F.sum("held").over(before), F.lit(0)))
+    places = [F.lit(float(q)) * (F.col("count") - 1) for q in qs]
+    ranks = [(F.floor(place), F.ceil(place)) for place in places]
+
+    def holds(rank: Column, first: str, rows: str) -> Column:
+        return (rank >= F.col(first)) & (rank < F.col(first) + F.col(rows))
+
+    wanted = F.exists(F.array(*[rank for pair in ranks for rank in pair]), lambda rank: holds(rank, "before", "held"))
+    spans = stored(spans.where(wanted).drop("count", "held"), "value-ranges")
+    inner = Window.partitionBy(*keys, "range").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.join(spans, same_keys(ranged, spans) & (ranged["range"] == spans["range"])).select(
+        ranged["column_name"], ranged["by"], ranged["range"], "x", "n", "count", "before").withColumn(
+        "first", F.col("before") + F.coalesce(F.sum("n").over(inner), F.lit(0)))
+    found = ranked.groupBy(*keys, "count").agg(*[
+        F.max(F.when(holds(rank, "first", "n"), F.col("x"))).alias(f"{end}{i}")
+        for i, pair in enumerate(ranks) for end, rank in zip(("low", "high"), pair, strict=True)])
+    return found.select(*keys, "count", F.array(*[
+        F.when(F.col(f"low{i}") == F.col(f"high{i}"), F.col(f"low{i}")).otherwise(
+            (high - place) * F.col(f"low{i}") + (place - low) * F.col(f"high{i}"))
+        for i, (place, (low, high)) in enumerate(zip(places, ranks, strict=True))]).alias("quantiles"))
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: Spark type name, rows that are null or NaN, and their percentage."""
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -59,21 +98,22 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.try_divide(F.col("r.missing") * 100.0, F.col("__n")).alias("missing_pct"))
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column, over non-null non-NaN values: count, mean, sample deviation, minimum,
-    quartiles and maximum, all in one aggregation."""
+    quartiles and maximum."""
     aggs = []
     for i, name in enumerate(cols):
         c = clean(df, name)
         aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"sd{i}"),
-                 F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}"),
-                 quantiles(c, [0.25, 0.5, 0.75], approx).alias(f"q{i}")]
+                 F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
                      F.col(f"sd{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                     F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
                      F.col(f"max{i}").alias("max")) for i, name in enumerate(cols)]
-    return one.select(_stack(rows).alias("r")).select("r.*")
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).select("column_name", "quantiles")
+    return one.select(_stack(rows).alias("r")).select("r.*").join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", F.col("quantiles")[0].alias("p25"),
+        F.col("quantiles")[1].alias("p50"), F.col("quantiles")[2].alias("p75"), "max")
 
 
 def filter_funnel(df: DataFrame, steps: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -105,15 +145,14 @@ def fences(q1: float | None, q3: float | None, k: float = 1.5) -> tuple[float |
     return q1 - k * iqr, q3 + k * iqr
 
 
-def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5, non_negative: bool = True,
-               approx: bool = False) -> tuple[DataFrame, list[dict]]:
+def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5,
+               non_negative: bool = True) -> tuple[DataFrame, list[dict]]:
     """Drop rows with a missing (null or NaN) or, if ``non_negative``, negative value in any
     of ``cols``; then, column by column in order, keep rows inside
     ``[q1 - k*iqr, q3 + k*iqr]`` where the quartiles are computed on the rows surviving
     the earlier columns. Returns the survivors and one report per step (step 0 is the
-    missing/negative filter). Each step's quartiles are one aggregation whose two
-    numbers are read back and applied as literal bounds, so the next scan can skip row
-    groups by Parquet statistics."""
+    missing/negative filter). Each step's two quartiles are read back and applied as literal
+    bounds, so the next scan can skip row groups by Parquet statistics."""
     survivors = df
     for name in cols:
         c = clean(df, name)
@@ -122,9 +161,9 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5, non_negative:
     reports = [{"step": 0, "column_name": None, "q1": None, "q3": None, "lower": None, "upper": None}]
     for i, name in enumerate(cols, start=1):
         c = F.col(name).cast("double")
-        stats = survivors.agg(quantiles(c, [0.25, 0.75], approx).alias("q"), F.count(F.lit(1)).alias("n")).first()
-        reports[-1]["rows_after"] = stats.n  # rows entering this step left the previous one
-        q1, q3 = (stats.q[0], stats.q[1]) if stats.q is not None else (None, None)
+        stats = exact_quantiles(survivors, [name], [0.25, 0.75]).first()
+        reports[-1]["rows_after"] = stats["count"] if stats else 0  # rows entering this step left the previous one
+        q1, q3 = stats["quantiles"] if stats else (None, None)
         lower, upper = fences(q1, q3, k)
         survivors = survivors.where(c.between(F.lit(lower), F.lit(upper))) if lower is not None else survivors.limit(0)
         reports.append({"step": i, "column_name": name, "q1": q1, "q3": q3, "lower": lower, "upper": upper})
@@ -135,19 +174,20 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5, non_negative:
 IQR_REPORT_SCHEMA = "step int, column_name string, q1 double, q3 double, lower double, upper double, rows_after bigint"
 
 
-def iqr_profile(df: DataFrame, cols: Sequence[str], k: float = 1.5, approx: bool = False) -> DataFrame:
+def iqr_profile(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Per column: mean, median, sample deviation, extremes, quartiles, IQR and values
-    strictly outside the fences. Two passes in total: one aggregation for all the
-    statistics, one for all the outlier counts."""
+    strictly outside the fences. One pass each for the quartiles, the other statistics and
+    the outlier counts of all columns."""
     aggs = []
     for i, name in enumerate(cols):
         c = clean(df, name)
         aggs += [F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"sd{i}"), F.min(c).alias(f"min{i}"),
-                 F.max(c).alias(f"max{i}"), quantiles(c, [0.25, 0.5, 0.75], approx).alias(f"q{i}")]
+                 F.max(c).alias(f"max{i}")]
     stats = df.agg(*aggs).first()
+    quartiles = {r["column_name"]: r["quantiles"] for r in exact_quantiles(df, cols, [0.25, 0.5, 0.75]).collect()}
     rows, outlier_aggs = [], []
     for i, name in enumerate(cols):
-        q = stats[f"q{i}"] or [None, None, None]
+        q = quartiles.get(name, [None, None, None])
         lo, hi = fences(q[0], q[2], k)
         c = clean(df, name)
         outlier_aggs.append(F.count_if((c < F.lit(lo)) | (c > F.lit(hi))).alias(f"o{i}") if lo is not None
@@ -219,17 +259,18 @@ def density_curve(df: DataFrame, col: str, grid: Sequence[float], by: str, group
                       F.when(valid, F.coalesce("density", F.lit(0.0))).alias("density"))
 
 
-def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5, approx: bool = False) -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5) -> DataFrame:
     """Per group: quartiles, whiskers at the furthest values inside the fences, and the
     number of values outside them. Quartiles per group first (one row per group), then
     those small fences are broadcast back for the whisker and outlier pass."""
     c = clean(df, col)
     base = df.select(F.col(by), c.alias("x")).where(F.col("x").isNotNull())
-    q = base.groupBy(by).agg(quantiles(F.col("x"), [0.25, 0.5, 0.75], approx).alias("q"))
-    q = q.select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    q = q.withColumn("lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
-        "hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
-    joined = base.join(stored(q, "fences"), by)  # one row per group
+    q = exact_quantiles(base, ["x"], [0.25, 0.5, 0.75], by).select(
+        F.col("by").alias(by), F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q3"))
+    q = stored(q.withColumn("lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
+        "hi", F.col("q3") + k * (F.col("q3") - F.col("q1"))), "fences")
+    joined = base.join(q, by)  # one row per group
     inside = F.col("x").between(F.col("lo"), F.col("hi"))
     agg = joined.groupBy(by).agg(F.min(F.when(inside, F.col("x"))).alias("lower_whisker"),
                                  F.max(F.when(inside, F.col("x"))).alias("upper_whisker"),

@@ -9,7 +9,7 @@ import os
 import numpy as np
 import pytest
 
-from tessera.operators.stats import density_curve, histogram, iqr_filter
+from tessera.operators.stats import density_curve, exact_quantiles, histogram, iqr_filter
 from tessera.plans import taxi as x
 from tests.oracle import assert_same_rows
 
@@ -79,3 +79,21 @@ def test_iqr_order_matters_and_missing_rows_drop(spark):
     survivors, reports = iqr_filter(df, ["a", "b"])
     assert reports[0]["rows_after"] == 41
     assert reports[1]["rows_after"] == 40 and survivors.count() == reports[2]["rows_after"]
+
+
+def test_exact_quantiles_equal_numpy(spark):
+    # made-up measures: ties, one value in a third of the rows, a group of one, a group without values
+    rng = np.random.default_rng(3)
+    rows = [("a", float(v), 1.0) for v in np.round(rng.exponential(20, 900), 1)]
+    rows += [("a", 7.5, float("nan"))] * 450 + [("b", -3.0, 2.0), ("c", None, 5.0), (None, 4.0, None), (None, 6.0, 9.0)]
+    df = spark.createDataFrame(rows, "g string, u double, v double").repartition(5)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    whole = {r["column_name"]: r for r in exact_quantiles(df, ["u", "v"], qs).collect()}
+    groups = {r["by"]: r for r in exact_quantiles(df, ["u"], qs, "g").collect()}
+    assert set(whole) == {"u", "v"} and set(groups) == {"a", "b", None}
+    for found, values in [(whole["u"], [r[1] for r in rows]), (whole["v"], [r[2] for r in rows]),
+                          *[(groups[g], [r[1] for r in rows if r[0] == g]) for g in groups]]:
+        values = [v for v in values if v is not None and not math.isnan(v)]
+        assert found["count"] == len(values)
+        assert found["quantiles"] == pytest.approx(np.quantile(values, qs).tolist())
+    assert not exact_quantiles(df.limit(0), ["u"], qs).count()
