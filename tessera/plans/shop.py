@@ -1,12 +1,13 @@
-"""A shop's customers and orders: who bought at a merchant site, and sales per state."""
+"""A shop's customers and orders: who bought at a merchant site, sales per state, and customer
+documents of other shapes added to the collection."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.documents import holders_of
-from tessera.sources.tables import read_table
+from tessera.sources.documents import append_documents, field_counts, holders_of, parse_documents
+from tessera.sources.tables import read_table, store_table
 
 SITE = 1005
 
@@ -31,3 +32,15 @@ def state_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def sales_by_state(spark: SparkSession, root: str) -> DataFrame:
     return state_sales(read_table(spark, root, "shop_orders"), read_table(spark, root, "shop_customers"))
+
+
+def document_append(spark: SparkSession, root: str) -> DataFrame:
+    """Adds the delivered customer documents to the collection and stores it with the fields of
+    both sides. Returns each field with the documents of either side that hold a value there."""
+    customers = read_table(spark, root, "shop_customers")
+    delivered = parse_documents(read_table(spark, root, "shop_customer_docs"), "document")
+    store_table(append_documents(customers, delivered), "shop", "customer_documents")
+    before = field_counts(customers).withColumnRenamed("documents", "stored_documents")
+    added = field_counts(delivered).withColumnRenamed("documents", "appended_documents")
+    return before.join(added, ["path", "kind"], "full").na.fill(0, ["stored_documents", "appended_documents"]).where(
+        "path = '$' or stored_documents + appended_documents > 0")

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import fresh_path
+
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "\t",
                    null_marker: str = "\\N", quote: str = "", header: bool = True) -> DataFrame:
@@ -42,6 +44,40 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.json(path)
 
 
+def parse_documents(texts: DataFrame, col: str) -> DataFrame:
+    """The JSON objects in a text column as a collection with the fields of all of them. Texts
+    that are no JSON object, or have anything after it, are left out."""
+    # read as the only element of a list, so that nothing may follow the object
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]")))
+    objects = texts.where(F.col(col).rlike(r"^\s*\{")).select(alone.alias("list")).where(
+        F.col("list").isNotNull() & F.try_variant_get("list", "$[1]", "variant").isNull())
+    path = fresh_path(texts.sparkSession, "documents", col)
+    objects.select(F.to_json(F.try_variant_get("list", "$[0]", "variant"))).write.text(path)
+    return read_documents(texts.sparkSession, path)
+
+
+def _fields(schema: T.StructType, path: str = "", parent: Column | None = None) -> list[tuple[str, str, Column]]:
+    """Path, kind and column of every field, those of nested objects included."""
+    kinds = {T.StructType: "object", T.ArrayType: "list", T.StringType: "text", T.BooleanType: "boolean"}
+    found = []
+    for field in schema:
+        column = F.col(f"`{field.name}`") if parent is None else parent.getField(field.name)
+        found.append((path + field.name, kinds.get(type(field.dataType), "number"), column))
+        if isinstance(field.dataType, T.StructType):
+            found += _fields(field.dataType, f"{path}{field.name}.", column)
+    return found
+
+
+def field_counts(docs: DataFrame) -> DataFrame:
+    """Per field: ``path`` (nested names joined by dots), ``kind`` and the number of ``documents``
+    with a value there. The path ``$`` stands for whole documents."""
+    fields = [("$", "object", F.lit(1)), *_fields(docs.schema)]
+    counts = docs.agg(*[F.count(column).alias(f"n{i}") for i, (_, _, column) in enumerate(fields)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(path).alias("path"), F.lit(kind).alias("kind"), F.col(f"n{i}").alias("documents"))
+        for i, (path, kind, _) in enumerate(fields)])))
+
+
 def append_documents(base: DataFrame, new: DataFrame) -> DataFrame:
     """Documents of both frames in one collection, matched by field name at every level;
     a field absent on one side (also inside nested objects) is null there."""
