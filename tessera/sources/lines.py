@@ -85,6 +85,30 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
                  .agg(F.count_if(F.length("line") > 0).alias("data_lines")))
 
 
+# Whole numbers and decimal numbers with an optional exponent, as text.
+WHOLE = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def column_types(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Per file and header column: ``position`` (from 1), ``column_name``, the narrowest of
+    bigint, double and string that fits all its values, and how many values it has (``filled``).
+    Empty fields and ``nan`` are no values; a column without values has no type."""
+    headers = stored(file_headers(lines, sep).distinct(), "headers")  # one row per file
+    columns = headers.select("source_file", F.posexplode("header").alias("place", "column_name"))
+    data = lines.where((F.col("line_no") > 1) & (F.length("line") > 0)).join(headers, "source_file")
+    fields = F.split(_decode(F.col("line"), F.col("encoding") == UTF8), sep, -1)
+    values = data.select("source_file", F.posexplode(fields).alias("place", "value")).where(~F.col("value").isin("", "nan"))
+    whole = F.col("value").rlike(WHOLE) & F.expr("try_cast(value AS bigint)").isNotNull()
+    found = values.groupBy("source_file", "place").agg(
+        F.count(F.lit(1)).alias("filled"), F.bool_and(whole).alias("whole"),
+        F.bool_and(F.col("value").rlike(DECIMAL)).alias("decimal"))
+    kind = F.when(F.col("whole"), "bigint").when(F.col("decimal"), "double").when(F.col("filled") > 0, "string")
+    return columns.join(found, ["source_file", "place"], "left").select(
+        "source_file", (F.col("place") + 1).alias("position"), "column_name", kind.alias("inferred_type"),
+        F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"))
+
+
 def decoded_lines_sql(table: str) -> str:
     """SQL common table expressions that decode a line table in plain SQL, for tests that
     state a job's result independently: ``hdr`` (file, utf8, header names) and ``dat``

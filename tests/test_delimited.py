@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import lenient_int, parse_date, strict_int
 from tessera.plans import accidents as a
 from tessera.plans import scholarships as s
+from tessera.sources.lines import column_types
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -149,3 +150,15 @@ def test_store_table_keeps_earlier_versions(spark):
     v2 = store_table(spark.createDataFrame([(2,), (3,)], "x int"), "scratch", "versions")
     assert sorted(r.x for r in v2.collect()) == [2, 3]
     assert all(os.path.exists(f.replace("file:", "")) for f in first_files)
+
+
+def test_column_types(spark):
+    # made-up files: years that turn into decimals, a decimal comma, a number beyond 64 bits, a short line
+    files = {"a": ["year;size;id;none;é", "2011;1,5;99999999999999999999;nan;-1", "", "2012.0;2;1;;+7"],
+             "b": ["\ufeffyear;é", "2011;1e3", "2012", "nan; 4;5"]}
+    rows = [(name, n, line.encode("utf-8" if name == "b" else "latin-1"))
+            for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    got = column_types(spark.createDataFrame(rows, "source_file string, line_no int, line binary")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("a", 1, "year", "double", 2), ("a", 2, "size", "string", 2), ("a", 3, "id", "double", 2), ("a", 4, "none", None, 0),
+        ("a", 5, "é", "bigint", 2), ("b", 1, "year", "bigint", 2), ("b", 2, "é", "string", 2)]
