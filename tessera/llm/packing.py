@@ -12,13 +12,12 @@ fixed and its pieces leave the instance. Best fit, longest first, packs what rem
 
 from __future__ import annotations
 
-import base64
 import math
 import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,19 +29,16 @@ from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-# Ranks of the vocabulary, which give the same ids as its JSON file in a third of the time.
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
-# Where the vocabulary's tokenizer splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def read_tokenizer(path: str):
-    """A byte-level BPE tokenizer from its table of ranks; no text has a special meaning to it."""
-    import tiktoken
+def read_tokenizer(path: str) -> Callable[[str], list[int]]:
+    """A function that gives a text's ids by the tokenizer in a JSON file, without ids that frame a text."""
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = Tokenizer.from_file(path)
+    # the call for many texts doesn't track where tokens stand, which makes it the faster one for a single text too
+    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, key: str = "doc_id",
@@ -53,11 +49,11 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
     alone. Documents longer than ``length`` are cut so that all pieces but the first are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = read_tokenizer(tokenizer)
+        encode = read_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for own, body in zip(batch["key"], batch["text"], strict=True):
-                tokens = encoder.encode_ordinary(body) if body else []
+                tokens = encode(body) if body else []
                 tokens.append(END_OF_DOCUMENT)
                 ids, total = np.array(tokens, "<u4").tobytes(), len(tokens)
                 ends = range((total - 1) % length + 1, total + 1, length)

@@ -10,10 +10,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm.mixing import mix_documents, plan_mix
-from tessera.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequences, read_tokenizer
+from tessera.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequences
 from tessera.llm.warc import archive_pages
 from tessera.session import fresh_path
 
@@ -39,15 +40,15 @@ def test_mix_meets_its_targets(documents):
 
 
 def test_packing_is_an_exact_round_trip(documents):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    texts = [None, "", "<|endoftext|>", "It's 5 o'clock,\n\n  née Ünal 漢字 \U0001f600"] + ["word " * n for n in range(1, 60)]
-    encoder, length = read_tokenizer(path), 32
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [None, "", "<|endoftext|>", "a<|endoftext|> b", " " * 1_000_000, "\n" * 1_000_000, "It's 5 o'clock,\n\n  née Ünal 漢字 \U0001f600"] + ["word " * n for n in range(1, 60)]
+    tokenizer, length = Tokenizer.from_file(path), 32
     parts, sequences = defaultdict(list), defaultdict(list)
-    for r in pack_documents(documents(texts), path, length).collect():
+    for r in pack_documents(documents(texts), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), length).collect():
         parts[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
-        ids = np.array([*encoder.encode_ordinary(text or ""), 0], "<u4")
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = sorted(parts[i], key=lambda r: r.piece)
         assert [r.start for r in pieces] == np.cumsum([0, *[r.length for r in pieces]])[:-1].tolist()
         assert sum(r.length for r in pieces) == len(ids) and all(r.length == length for r in pieces[1:])
