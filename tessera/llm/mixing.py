@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.store import stored
+from tessera.llm.store import ROW, numbered, stored
 from tessera.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,7 +64,7 @@ def _due(done: Column, ramp: Column) -> Column:
 
 def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
              weights: Sequence[float] = WEIGHTS, ramps: Sequence[float] = RAMPS, share: float = 1.5,
-             most: float = 2.0, seed: int = 17) -> DataFrame:
+             most: float = 2.0, seed: int = 17, also: Sequence[str] = ()) -> DataFrame:
     """One row per document, in training order: ``key``, size, source_size, target, taken
     (words that the mix takes, repeats counted) and positions (a time from 0 to 1 for each
     time that it is taken, none if it isn't).
@@ -72,21 +72,22 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     A source's documents follow each other in an order drawn from ``key`` and ``seed``, again
     and again until the target is reached, so only the last document taken may be cut. Null and
     empty texts have size 0 and are never taken; a null source is a source; rows with the same
-    key are separate documents; an empty table gives an empty plan.
+    key are separate documents; an empty table gives an empty plan. The plan also has the columns
+    ``also`` of ``docs``, which settle the order of rows with the same key and size.
     """
     sizes = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                               word_count(F.col(text)).alias("size")), "mix-sizes")
+                               word_count(F.col(text)).alias("size"), *also), "mix-sizes")
     targets = stored(source_targets(sizes, weights, ramps, share, most), "mix-targets")
     rows = targets.agg(F.sum("rows")).first()[0] or 0
     runs = max(1, math.isqrt(rows))  # so that neither a run nor the list of runs is long
     placed = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        "key", "size", "slot", "ramp", "source_size", "target", F.xxhash64("key", F.lit(seed)).alias("draw"))
+        "key", "size", "slot", "ramp", "source_size", "target", F.xxhash64("key", F.lit(seed)).alias("draw"), *also)
     placed = placed.withColumn("run", F.pmod("draw", F.lit(runs)))
     starts = placed.groupBy("slot", "run").agg(F.sum("size").alias("in_run")).select(
         "slot", "run", F.coalesce(F.sum("in_run").over(
             Window.partitionBy("slot").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("run_start"))
-    inner = Window.partitionBy("slot", "run").orderBy("draw", "key", "size")
+    inner = Window.partitionBy("slot", "run").orderBy("draw", "key", "size", *also)
     placed = placed.join(starts, ["slot", "run"]).withColumn(
         "start", F.col("run_start") + F.sum("size").over(inner.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     wanted = F.round("target").cast("long")
@@ -101,16 +102,17 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
         F.when(times > 0, F.sequence(F.lit(0).cast("long"), times - 1)).otherwise(F.array().cast("array<bigint>")),
         lambda n: _due((n * F.col("source_size") + F.col("start")) / F.col("wanted"), F.col("ramp")))
     return placed.select(F.col("key").alias(key), "size", "source_size", "target", taken.alias("taken"),
-                         positions.alias("positions")).orderBy(
+                         positions.alias("positions"), *also).orderBy(
         F.try_element_at("positions", F.lit(1)).asc_nulls_last(), key)
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", **how) -> DataFrame:
     """The documents in training order, each as often as the mix takes it, with the columns of
-    ``docs``. A document whose last take would be cut is taken whole. Keys must be unique."""
-    due = plan_mix(docs, key, **how).select(F.col(key).alias("__key"), F.explode("positions").alias("__due"))
-    taken = docs.join(due, F.col(key).eqNullSafe(F.col("__key")))
-    return taken.orderBy("__due", "__key").select(*[f"`{c}`" for c in docs.columns])
+    ``docs``. A document whose last take would be cut is taken whole. Rows with the same key, or
+    without one, are separate documents."""
+    rows = numbered(docs, "mix-documents")
+    due = plan_mix(rows, key, also=[ROW], **how).select(ROW, F.explode("positions").alias("__due"))
+    return rows.join(due, ROW).orderBy("__due", key, ROW).select(*[f"`{c}`" for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

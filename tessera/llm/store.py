@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
 
+ROW = "__row"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet below the shared folder and read back.
@@ -16,3 +19,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a unique number for each row in the column ``ROW``. As the numbers are
+    stored too, they stay the same however often the rows are read."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,6 +40,13 @@ def test_mix_meets_its_targets(documents):
     assert mix_documents(docs).columns == docs.columns and plan_mix(docs.limit(0)).collect() == []
 
 
+def test_mix_takes_rows_with_the_same_key_apart(documents):
+    docs = documents([f"{i} b c d" for i in range(30)], source=["a"] * 30)
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 10, 7).when(F.col("doc_id") > 19, F.col("doc_id")))
+    taken = Counter(r.text for r in mix_documents(docs).collect())
+    assert len(taken) == 30 and sum(taken.values()) == 45 and max(taken.values()) == 2
+
+
 def test_packing_is_an_exact_round_trip(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "<|endoftext|>", "a<|endoftext|> b", " " * 1_000_000, "\n" * 1_000_000, "It's 5 o'clock,\n\n  née Ünal 漢字 \U0001f600"] + ["word " * n for n in range(1, 60)]
