@@ -17,7 +17,7 @@ from tessera.llm.mixing import mix_documents
 from tessera.llm.packing import TOKENIZER_FILE, pack_documents
 from tessera.llm.quality import THRESHOLD, learn_quality, quality_of
 from tessera.llm.shingle_join import link_documents
-from tessera.llm.store import stored
+from tessera.llm.store import ROW, numbered, stored
 from tessera.sources.tables import read_table
 
 
@@ -33,9 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near duplicates."""
-    spare = stored(link_documents(docs).where("component_id != doc_id").select("doc_id"), "near-duplicates")
-    return docs.join(spare, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """Keeps one row, that with the smallest id, of each group of near duplicates. Of rows with the
+    same id any may stay; rows without an id come last."""
+    rows = numbered(docs, "documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    links = link_documents(rows.select(place.alias("place"), "text"), "place")
+    spare = stored(links.where("component_id != place").select(f"place.{ROW}"), "near-duplicates")
+    return rows.join(spare, ROW, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -94,6 +94,16 @@ def test_archives_give_back_what_they_hold(spark):
     assert archive_pages(table.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcd")
+    ids = [1, 1, 1, 2, 5, 5, None, None, None, 9]
+    texts = [a, a, a, b, b + " more", c, d, d, c, None]
+    docs = documents(texts, name=[str(i) for i in ids])
+    docs = docs.withColumn("doc_id", F.expr("try_cast(name as bigint)"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (2, b), (5, c), (None, d), (9, None)])
+
+
 def test_pipeline_stages_keep_their_columns(spark, documents):
     rng = np.random.default_rng(7)
     good = [" ".join(f"{w:x}" for w in rng.integers(0, 9**6, 80)) for _ in range(40)]
