@@ -28,8 +28,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language that can be told."""
-    return docs.where(language_of(F.col("text"), learn_languages(docs))["lang"] != UNDETERMINED)
+    """Drops documents in no language that can be told. If no document has a language to learn from,
+    only those without a letter are dropped."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -94,6 +94,11 @@ def test_archives_give_back_what_they_hold(spark):
     assert archive_pages(table.limit(0)).collect() == []
 
 
+def test_texts_stay_if_no_language_is_known(spark, documents):
+    docs = documents(["some words", "漢字", None, "", "12 !"], lang=[None] * 5)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcd")
     ids = [1, 1, 1, 2, 5, 5, None, None, None, 9]
