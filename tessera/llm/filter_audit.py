@@ -87,6 +87,8 @@ def audit_filters(rows: DataFrame, part: Column, filters: Sequence[str], watched
     lists = flags.groupBy("part", F.floor(F.col(ROW) / RANGE).alias("range")).agg(
         F.count(F.lit(1)).alias("total"),
         *[F.sort_array(F.collect_list(F.when(F.col(f"in{i}"), place))).alias(f"in{i}") for i in range(len(names))])
+    # few bytes, but much to merge: spread over all tasks
+    lists = lists.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part", "range")
     before = ["".join(c) for n in range(len(filters)) for c in combinations(sorted(filters), n)]
     lost = [f"{n}_lost" for n in watched]
     sizes = ["total", "gone", "failing", "removed", *lost]
