@@ -17,7 +17,6 @@ that holds it. All stretches would have to be sorted to find them, so they are d
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 from collections.abc import Iterator, Sequence
 
@@ -27,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.induced_sort import BREAK, END, FIRST, falling_suffixes
-from tessera.llm.store import ROW, stored
-from tessera.llm.words import mix
+from tessera.llm.store import ROW, free_shuffles, stored
+from tessera.llm.words import byte_values, mix, run_hashes
 from tessera.sources.tables import read_table
 
 LENGTH = 50
@@ -40,8 +39,8 @@ SEGMENT_BYTES = 1 << 25  # that a task sorts, unless an anchor has more
 _LETTERS = bytes((byte + FIRST) % 256 for byte in range(256))  # UTF-8 doesn't use the last bytes
 
 
-def anchors(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The segments of the texts: number of the text, first stretch, stretches, and anchor's hash."""
+def anchors(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The segments of the texts: number of the text, first stretch, stretches, anchor's hash, and segment's hash."""
     begun, held, size = 0, [], 0
     for n, text in enumerate([*texts, None]):
         if held and (text is None or size + len(text) > _BLOCK):
@@ -52,12 +51,13 @@ def anchors(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             size += len(text)
 
 
-def _anchors(begun: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(begun: int, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 4
-    hashes, width = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_ODD))[data], 1
+        return (np.zeros(0, np.int64),) * 5
+    values, width = byte_values()[data], 1
+    hashes = values
     while width < ANCHOR:
         hashes = hashes[:-width] + np.uint64(pow(_ODD, width, 1 << 64)) * hashes[width:]
         width *= 2
@@ -79,17 +79,14 @@ def _anchors(begun: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         first, count = np.repeat(first, parts) + STRETCHES * nth, np.minimum(np.repeat(count, parts) - STRETCHES * nth, STRETCHES)
     text = owner[first]
-    return begun + text, first - (ends - np.diff(ends, prepend=0))[text], count, least[first].astype(np.int64)
+    return (begun + text, first - (ends - np.diff(ends, prepend=0))[text], count,
+            least[first].astype(np.int64), run_hashes(values, first, first + count + LENGTH - 1).astype(np.int64))
 
 
 def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _number(segment: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(segment, digest_size=8).digest(), "big", signed=True)
-
-
 def repeats(text: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each segment, a bit for each of its stretches: whether a segment of a smaller row holds it.
     ``text`` holds the segments' bytes as letters, with a break after each and the end."""
@@ -144,66 +141,68 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     rows = _in_order(docs, key, text)
 
+    spark, texts = docs.sparkSession, rows.select(F.col(ROW).alias("row"), "key", "text")
+
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["row"].to_numpy()
-            for owner, first, count, anchor in anchors([_encoded(t) for t in batch["text"]]):
-                yield pd.DataFrame({"anchor": anchor, "row": own[owner], "place": first << 6 | count})
+            for owner, first, count, anchor, number in anchors([_encoded(t) for t in batch["text"]]):
+                yield pd.DataFrame({"anchor": anchor, "row": own[owner], "place": first << 6 | count, "number": number})
 
-    leads = rows.select(F.col(ROW).alias("row"), "text").mapInPandas(lead, "anchor bigint, row bigint, place bigint")
+    leads = texts.select("row", "text").mapInPandas(lead, "anchor bigint, row bigint, place bigint, number bigint")
     shared = leads.groupBy("anchor").agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least < most").select("anchor")
-    places = stored(leads.join(stored(shared, "shared-anchors").hint("merge"), "anchor").groupBy("row").agg(
-        F.collect_list(F.struct("place", "anchor")).alias("places")), "segment-places")
+    shared = stored(shared, "shared-anchors")
+    free_shuffles(spark)
+    segments = stored(leads.join(shared.hint("merge"), "anchor"), "segments")
+    free_shuffles(spark)
+    firsts = segments.groupBy("anchor", "number").agg(F.min(F.struct("row", "place")).alias("first")).select("anchor", "number", "first.*")
+    size = F.sum(F.col("place").bitwiseAND(63) + LENGTH)
+    firsts = stored(firsts, "first-segments")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (firsts.agg(size).first()[0] or 0) // SEGMENT_BYTES)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for row, body, found in zip(batch["row"], batch["text"], batch["places"], strict=True):
+            for row, body, found in zip(batch["row"], batch["text"], batch["found"], strict=True):
                 data = _encoded(body)
-                own = {data[p["place"] >> 6:(p["place"] >> 6) + (p["place"] & 63) + LENGTH - 1]: p["anchor"] for p in found}
-                out += [(anchor, segment, row) for segment, anchor in own.items()]
-            yield pd.DataFrame(out, columns=["anchor", "segment", "row"])
-
-    texts = rows.select(F.col(ROW).alias("row"), "text")
-    segments = texts.join(places.hint("merge"), "row").select("row", "text", "places").mapInPandas(
-        cut, "anchor bigint, segment binary, row bigint")
-    segments = segments.groupBy("anchor", "segment").agg(F.min("row").alias("row"))
+                out += [(f["anchor"], data[f["place"] >> 6:(f["place"] >> 6) + (f["place"] & 63) + LENGTH - 1], row, f["number"])
+                        for f in found]
+            yield pd.DataFrame(out, columns=["anchor", "segment", "row", "number"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sizes, first, numbers = [], [], []
+        sizes, rows, numbers = [], [], []
         with tempfile.TemporaryFile() as file:
             for batch in batches:
                 for segment in batch["segment"]:
                     file.write(segment.translate(_LETTERS) + bytes([BREAK]))
                 sizes.append(batch["segment"].map(len).to_numpy(np.int64))
-                numbers.append(batch["segment"].map(_number).to_numpy(np.int64))
-                first.append(batch["row"].to_numpy())
+                rows.append(batch["row"].to_numpy())
+                numbers.append(batch["number"].to_numpy())
             if sum(map(len, sizes)):
                 file.write(bytes([END]))
                 file.flush()
-                rows = np.concatenate(first)
-                hits = repeats(np.memmap(file, np.uint8, "r"), np.concatenate(sizes), rows)
-                yield pd.DataFrame({"row": rows, "number": np.concatenate(numbers), "hits": hits})
+                first = np.concatenate(rows)
+                hits = repeats(np.memmap(file, np.uint8, "r"), np.concatenate(sizes), first)
+                yield pd.DataFrame({"row": first, "number": np.concatenate(numbers), "hits": hits})
 
-    size = places.select(F.explode("places.place").alias("place")).agg(
-        F.sum(F.col("place").bitwiseAND(63) + LENGTH)).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SEGMENT_BYTES)
-    judged = segments.repartition(parts, "anchor").mapInPandas(sort, "row bigint, number bigint, hits bigint")
-    judged = stored(judged, "segment-repeats").groupBy("row").agg(F.collect_list(F.struct("number", "hits")).alias("firsts"))
+    found = firsts.groupBy("row").agg(F.collect_list(F.struct("anchor", "place", "number")).alias("found"))
+    judged = texts.select("row", "text").join(found.hint("merge"), "row").mapInPandas(
+        cut, "anchor bigint, segment binary, row bigint, number bigint")
+    judged = stored(judged.repartition(parts, "anchor").mapInPandas(sort, "row bigint, number bigint, hits bigint"), "repeats")
+    free_shuffles(spark)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.arange(STRETCHES)
         for batch in batches:
             out = []
-            for own, body, found, firsts in zip(batch["key"], batch["text"], batch["places"], batch["firsts"], strict=True):
-                data, removed, spans = _encoded(body), 0, 0
-                kept = data
-                if found is not None:
+            for own, body, places, firsts in zip(batch["key"], batch["text"], batch["places"], batch["firsts"], strict=True):
+                kept = data = _encoded(body)
+                removed = spans = 0
+                if places is not None:
                     known = {f["number"]: f["hits"] for f in firsts} if firsts is not None else {}
                     change = np.zeros(len(data) + 1, np.int32)
-                    for place in found:
-                        begin, count = place >> 6, place & 63
-                        hits = known.get(_number(data[begin:begin + count + LENGTH - 1])) if known else None
+                    for p in places:
+                        begin, count, hits = p["place"] >> 6, p["place"] & 63, known.get(p["number"])
                         if hits is None:
                             change[begin] += 1
                             change[begin + count + LENGTH - 1] -= 1
@@ -214,12 +213,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     gone = np.cumsum(change[:-1]) > 0
                     removed = int(np.count_nonzero(gone))
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
-                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if removed else data
                 out.append((own, len(data), removed, spans, kept))
             yield pd.DataFrame(out, columns=["key", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"key": "Int64"})
 
-    found = places.select("row", F.col("places.place").alias("places")).join(judged, "row", "left")
-    return rows.withColumnRenamed(ROW, "row").join(found.hint("merge"), "row", "left").select("key", "text", "places", "firsts").mapInPandas(
+    places = segments.groupBy("row").agg(F.collect_list(F.struct("place", "number")).alias("places"))
+    judged = judged.groupBy("row").agg(F.collect_list(F.struct("number", "hits")).alias("firsts"))
+    return texts.join(places.join(judged, "row", "left").hint("merge"), "row", "left").select("key", "text", "places", "firsts").mapInPandas(
         finish, "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumn(
         "key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
@@ -25,3 +27,10 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df``, stored, with a unique number for each row in the column ``ROW``. As the numbers are
     stored too, they stay the same however often the rows are read."""
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Has Spark delete the shuffle files of finished steps. It does so only once the driver has
+    collected garbage, which may come too late for the disks of a long job."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

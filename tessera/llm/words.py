@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _byte_values() -> np.ndarray:
+def byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
@@ -39,7 +39,7 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each slice [begin, end) of ``values``, alike wherever the slice lies."""
     n, base = 1 << max(len(values), 1).bit_length(), 0x5851F42D4C957F2D
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -61,7 +61,7 @@ class Words:
             self.end = np.append(self.end, len(self.data))
         bounds = np.cumsum([0, *[len(t) + 1 for t in texts]])
         self.offsets = np.searchsorted(self.begin, bounds)
-        self.hashes = _run_hashes(_byte_values()[self.data], self.begin, self.end)
+        self.hashes = run_hashes(byte_values()[self.data], self.begin, self.end)
 
     def shapes(self) -> np.ndarray:
         """A hash of each word's shape: the classes of its characters, repeats left out."""
@@ -70,7 +70,7 @@ class Words:
         change[1:] = classes[1:] != classes[:-1]
         change[self.begin] = True
         at = np.flatnonzero(change)
-        return _run_hashes(_byte_values()[classes[at]], np.searchsorted(at, self.begin), np.searchsorted(at, self.end))
+        return run_hashes(byte_values()[classes[at]], np.searchsorted(at, self.begin), np.searchsorted(at, self.end))
 
 
 def blocks(texts: Sequence[str | None], lower: bool = True) -> Iterator[tuple[int, Words]]:
