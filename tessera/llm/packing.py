@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import math
 import os
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +33,62 @@ from tessera.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# How byte-level tokenizers cut a text into words.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Bounds of a task's dictionary of words.
+MOST_WORDS, LONGEST_WORD = 1 << 20, 64
 
 
-def read_tokenizer(path: str) -> Callable[[str], list[int]]:
-    """A function that gives a text's ids by the tokenizer in a JSON file, without ids that frame a text."""
-    from tokenizers import Tokenizer
+class _Unsure(Exception):
+    """A word that the tokenizer may cut in another way."""
 
-    tokenizer = Tokenizer.from_file(path)
-    # the call for many texts doesn't track where tokens stand, which makes it the faster one for a single text too
-    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+class _Words(dict):
+    """The ids of each word, encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            raise _Unsure
+        ids = self.encode(word)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+class Encoder:
+    """Gives texts' ids by the byte-level tokenizer in a JSON file, without ids that frame a text.
+
+    Such a tokenizer encodes each word by itself, so the ids of words seen before come from a
+    dictionary. Texts that hold one of the tokenizer's own marks or a character that may be
+    classed in another way there are encoded as a whole.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = _Words(self.encode)
+
+    def encode(self, text: str) -> bytes:
+        # the call for many texts doesn't track where tokens stand, which makes it the faster one for a single text too
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        """The ids as 32-bit numbers."""
+        if any(mark in text for mark in self.marks):
+            return self.encode(text)
+        try:
+            return b"".join(map(self.words.__getitem__, WORD.findall(text)))
+        except _Unsure:
+            return self.encode(text)
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, key: str = "doc_id",
@@ -49,13 +99,12 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
     alone. Documents longer than ``length`` are cut so that all pieces but the first are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = read_tokenizer(tokenizer)
+        encode = Encoder(tokenizer)
         for batch in batches:
             rows = []
             for own, body in zip(batch["key"], batch["text"], strict=True):
-                tokens = encode(body) if body else []
-                tokens.append(END_OF_DOCUMENT)
-                ids, total = np.array(tokens, "<u4").tobytes(), len(tokens)
+                ids = (encode(body) if body else b"") + array("I", [END_OF_DOCUMENT]).tobytes()
+                total = len(ids) // 4
                 ends = range((total - 1) % length + 1, total + 1, length)
                 for n, end in enumerate(ends):
                     start = ends[n - 1] if n else 0

@@ -49,7 +49,7 @@ def test_mix_takes_rows_with_the_same_key_apart(documents):
 
 def test_packing_is_an_exact_round_trip(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "<|endoftext|>", "a<|endoftext|> b", " " * 1_000_000, "\n" * 1_000_000, "It's 5 o'clock,\n\n  née Ünal 漢字 \U0001f600"] + ["word " * n for n in range(1, 60)]
+    texts = [None, "", "<|endoftext|>", "a<|endoftext|> b", "new \u088f\u088f letters\u0558s", "a\x1fb\x85c \u2003 d", " " * 1_000_000, "\n" * 1_000_000, "It's 5 o'clock,\n\n  née Ünal 漢字 \U0001f600"] + ["word " * n for n in range(1, 60)]
     tokenizer, length = Tokenizer.from_file(path), 32
     parts, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(documents(texts), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), length).collect():
