@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-# Bounds of what is learned: documents read and characters kept for each language.
+# Bounds of what is learned for each language: documents, and characters in all of them. Longer
+# documents are not learned from.
 REFERENCE_DOCS = 64
 REFERENCE_CHARS = 16_000
 UNDETERMINED = "und"
@@ -39,6 +40,7 @@ class Reference:
 
     def __init__(self, codes: list[int], letters: int):
         links, sizes, moves, last = [-1], [0], [{}], 0
+        self.start = np.zeros(letters, np.int32)  # the state after each character alone
         for c in codes:
             new = len(sizes)
             links.append(0)
@@ -62,26 +64,50 @@ class Reference:
                         moves[p][c] = twin
                         p = links[p]
             last = new
-        # one row of moves a state; where a match ends, the next phrase begins with the same character
-        table = np.full((len(moves), letters), -1, np.int32)
-        for state, out in enumerate(moves):
-            table[state, list(out)] = list(out.values())
-        start = np.maximum(table[0], 0)
-        missing = table < 0
-        table[missing] = ~np.broadcast_to(start, table.shape)[missing]
-        table[:, 0] = np.arange(len(moves))  # code 0 fills lanes up and matches everywhere
-        self.flat = table.ravel()
-        self.letters = letters
+        self._store(moves)
         self.bits = np.log2(max(len(codes), 2))
 
+    def _store(self, moves: list[dict[int, int]]) -> None:
+        """Puts all moves into one array: those of a state lie at its base plus their characters, and
+        each names its state. States with many moves are placed first, the others fill the gaps."""
+        size = sum(map(len, moves))
+        taken, base, last, free = bytearray(2 * size + 2 * len(self.start)), np.zeros(len(moves), np.int64), 0, 0
+        for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+            out = sorted(moves[state])
+            if len(out) == 1:
+                free = place = taken.index(0, free)
+            elif out:
+                place = last
+                while any(taken[place + c - out[0]] for c in out):
+                    place += 1
+                last = place
+            else:
+                continue
+            base[state] = place - out[0]
+            for c in out:
+                taken[place + c - out[0]] = 1
+            if len(taken) < place + 2 * len(self.start):
+                taken += bytes(len(taken) + 2 * len(self.start))
+        owner = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
+        at = base[owner] + np.fromiter((c for m in moves for c in m), np.int64, size)
+        shift = max(0, -int(base.min()))
+        self.base = (base + shift).astype(np.int32)
+        length = int(self.base.max()) + len(self.start)
+        self.owner, self.target = np.full(length, -1, np.int32), np.zeros(length, np.int32)
+        self.owner[at + shift] = owner
+        self.target[at + shift] = np.fromiter((t for m in moves for t in m.values()), np.int64, size)
+        self.start[list(moves[0])] = list(moves[0].values())
+
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """Phrases in each column of ``lanes``."""
+        """Phrases in each column of ``lanes``. Where a match ends, the next phrase begins with the
+        same character. Code 0 fills lanes up and matches everywhere."""
         state, count = np.zeros(lanes.shape[1], np.int32), np.ones(lanes.shape[1], np.int32)
         for row in lanes:
-            state = self.flat[state * self.letters + row]
-            ended = state < 0
+            at = self.base[state] + row
+            filled = row == 0
+            ended = (self.owner[at] != state) & ~filled
             count += ended
-            state ^= -ended.astype(np.int32)
+            state = np.where(ended, self.start[row], np.where(filled, state, self.target[at]))
         return count
 
 
@@ -89,7 +115,7 @@ class LanguageModel:
     """References of several languages. Equal texts get equal results."""
 
     def __init__(self, texts: Mapping[str, str]):
-        coded = {lang: _codes(text[:REFERENCE_CHARS]) for lang, text in sorted(texts.items())}
+        coded = {lang: _codes(text) for lang, text in sorted(texts.items())}
         seen = np.unique(np.concatenate([*coded.values(), [32]]))
         self.alphabet = np.ones(_CODES + (0x110000 >> 8) + 1, np.int32)  # 1: in no reference
         self.alphabet[seen] = np.arange(2, len(seen) + 2)
@@ -98,15 +124,15 @@ class LanguageModel:
 
     def rates(self, texts: list[str]) -> np.ndarray:
         """Bits a character of each text by each reference."""
-        width = [max(1, -(-len(t) // LANE)) for t in texts]
+        coded = [self.alphabet[_codes(t)] for t in texts]  # some characters become two in lower case
+        width = [max(1, -(-len(c) // LANE)) for c in coded]
         lanes = np.zeros((sum(width), LANE), np.int32)
         at = np.cumsum([0, *width])
         flat = lanes.ravel()
-        for text, first in zip(texts, at, strict=False):
-            codes = self.alphabet[_codes(text)]
-            flat[first * LANE:first * LANE + min(len(codes), len(flat) - first * LANE)] = codes[:len(flat) - first * LANE]
+        for codes, first in zip(coded, at, strict=False):
+            flat[first * LANE:first * LANE + len(codes)] = codes
         lanes = np.ascontiguousarray(lanes.T)
-        sizes = np.array([max(len(t), 1) for t in texts])
+        sizes = np.array([max(len(c), 1) for c in coded])
         return np.stack([np.add.reduceat(r.phrases(lanes), at[:-1]) * r.bits / sizes for r in self.references], 1)
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,26 +146,25 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """A model from labelled documents, or None if none has text and language.
 
-    Of every language, ``REFERENCE_DOCS`` documents drawn by their keys are read whole and give
-    equal parts of a reference of at most ``REFERENCE_CHARS`` characters.
+    Of every language, up to ``REFERENCE_DOCS`` documents drawn by their keys are learned from, whole,
+    as long as they have no more than ``REFERENCE_CHARS`` characters together.
     """
-    usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(key).alias("key"), F.col(lang).alias("lang"))
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    keys = [r[0] for r in usable.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= REFERENCE_DOCS)
-            .select("key").collect()]
-    parts: dict[str, list[str]] = {}
-    drawn_docs = docs.where(F.col(key).isin(keys) & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}") & (F.length(text) <= REFERENCE_CHARS)).select(
+        F.col(key).alias("key"), F.col(lang).alias("lang"), F.length(text).alias("size"))
+    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key", "size")
+    chosen = usable.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= REFERENCE_DOCS).orderBy("lang", "n").collect()
+    left, keys = {row.lang: REFERENCE_CHARS for row in chosen}, []
+    for row in chosen:
+        if row["size"] <= left[row.lang]:
+            left[row.lang] -= row["size"]
+            keys.append(row.key)
+    texts: dict[str, list[str]] = {}
+    drawn_docs = docs.where(F.col(key).isin(keys) & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}") & (F.length(text) <= REFERENCE_CHARS))
     drawn_docs = drawn_docs.groupBy(F.col(key).alias("key")).agg(F.min(F.struct(F.col(lang).alias("lang"), F.col(text).alias("text")))
                                                                  .alias("doc"))
     for row in drawn_docs.orderBy(F.xxhash64("key"), "key").select("doc.lang", "doc.text").collect():
-        parts.setdefault(row.lang, []).append(row.text)
-    each = {k: -(-REFERENCE_CHARS // len(v)) for k, v in parts.items()}
-    texts = {}
-    for name, own in parts.items():
-        middle = [t[max(0, (len(t) - each[name]) // 2):][:each[name]] for t in own]
-        texts[name] = "\n".join(middle)
-    return LanguageModel(texts) if texts else None
+        texts.setdefault(row.lang, []).append(row.text)
+    return LanguageModel({name: "\n".join(own) for name, own in texts.items()}) if texts else None
 
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:

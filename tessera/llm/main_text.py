@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,12 @@ TELLING = frozenset(
     "respond discussion sidebar side widget menu nav navigation navbar breadcrumb breadcrumbs footer header masthead "
     "cookie cookies consent notice notification alert popup modal newsletter subscribe signup login search form related "
     "recommended share social tags meta content article post entry story main text body".split())
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
+# Elements deeper than this count as children of the last one above.
+MOST_DEPTH = 512
+_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
+_OTHER = re.compile(r"<!--.*?(?:-->|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<", re.S)
+_ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+""")
+_QUOTED = re.compile(r"""'[^']*'|"[^"]*\"""")
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -49,6 +55,25 @@ def _marks(attributes: str) -> tuple[str, ...]:
     return tuple(sorted({w for w in words if w in TELLING}))
 
 
+class _TagEnds:
+    """Finds where tags end. A tag that never ends makes others up to where its search gave up endless,
+    too, unless they stand in its quotes; so a page is searched a few times at most."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.endless: list[tuple[int, list[int]]] = []
+
+    def find(self, at: int) -> int | None:
+        for stop, quotes in self.endless:
+            if at <= stop and bisect_right(quotes, at) % 2 == 0:
+                return None
+        stop = _ATTRIBUTES.match(self.page, at).end()
+        if self.page[stop:stop + 1] == ">":
+            return stop
+        self.endless.append((stop, [place for m in _QUOTED.finditer(self.page, at, stop) for place in (m.start() + 1, m.end())]))
+        return None
+
+
 def leaf_blocks(page: str | None) -> list[tuple[str, tuple, float]]:
     """The non-empty blocks of a page in order: text, the elements around it from the outside
     in (each a tag and its telling words), and the share of the text that is linked."""
@@ -67,16 +92,19 @@ def leaf_blocks(page: str | None) -> list[tuple[str, tuple, float]]:
             held.clear()
         linked = 0
 
-    while match := _TOKEN.match(page, at):
-        at = match.end()
-        closing, tag, attributes = match.groups()
-        if tag is None:
-            piece = match[0]
+    ends = _TagEnds(page)
+    while at < len(page):
+        match = _TAG.match(page, at)
+        end = ends.find(match.end()) if match else None
+        if end is None:
+            piece = _OTHER.match(page, at)[0]
+            at += len(piece)
             if piece[0] != "<" or piece == "<":
                 held.append(piece)
                 linked += len(piece) * in_link
             continue
-        tag = tag.lower()
+        closing, tag, attributes = match[1], match[2].lower(), page[match.end():end]
+        at = end + 1
         if tag in RAW_TAGS:
             if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
@@ -95,14 +123,14 @@ def leaf_blocks(page: str | None) -> list[tuple[str, tuple, float]]:
                         del open_tags[i:]
                         break
             else:
-                ends = CLOSES.get(tag, frozenset())
+                closes = CLOSES.get(tag, frozenset())
                 for i in range(len(open_tags) - 1, -1, -1):
                     name = open_tags[i][0]
-                    if name in ends or name == "p" and tag in CLOSES_PARAGRAPH:
+                    if name in closes or name == "p" and tag in CLOSES_PARAGRAPH:
                         del open_tags[i:]
                     elif name in SCOPES:
                         break
-                if tag not in EMPTY_TAGS:
+                if tag not in EMPTY_TAGS and len(open_tags) < MOST_DEPTH:
                     open_tags.append((tag, _marks(attributes) if attributes else ()))
     end_block()
     return out

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
 
 from tessera.llm.fingerprints import compare_edited, fingerprint_documents
-from tessera.llm.language import UNDETERMINED, language_of, learn_languages
-from tessera.llm.main_text import extract_main_text
+from tessera.llm.language import UNDETERMINED, LanguageModel, language_of, learn_languages
+from tessera.llm.main_text import BlockField, extract_main_text, labelled_pages, leaf_blocks
 from tessera.llm.quality import learn_quality, quality_of
 from tessera.llm.url_rules import judge_urls, rule_table
 
@@ -35,6 +36,7 @@ def test_url_rules_match_checking_every_rule(spark):
     assert {r.verdict for r in judge_urls(pages, rule_table(spark, [])).collect()} == {"allow"}
 
 
+FIELD = BlockField(labelled_pages(30), steps=20)
 # made-up pages
 ARTICLE = "<h1>A title</h1><p>First &amp; <b>bold</b>\n  words<br>here, quite some of them.<p>Second paragraph, unclosed.<ul><li>An item.</ul>"
 TEXT = "A title\nFirst & bold words here, quite some of them.\nSecond paragraph, unclosed.\nAn item."
@@ -53,6 +55,19 @@ def test_main_text_keeps_the_article_only(spark, page):
     assert got == {0: ("u", TEXT, len(TEXT)), 1: (None, "", 0), 2: ("u", "", 0), 3: ("u", "", 0)}
 
 
+@pytest.mark.parametrize("unit", ["<a ", '<a "', "<a '\"", "<div>x", "<p class='", "</a ", "<!-- "])
+def test_long_broken_pages_take_seconds(unit):
+    start = time.process_time()
+    BlockField.decode(FIELD, leaf_blocks(unit * (1_000_000 // len(unit))))
+    assert time.process_time() - start < 60
+
+
+def test_main_text_of_empty_tables_and_clashing_names(spark):
+    rows = spark.createDataFrame([(1, None, f"<article>{ARTICLE}</article>", "a", 2)], "page_id int, url string, html string, text string, page int")
+    assert [tuple(r) for r in extract_main_text(rows).collect()] == [(1, None, TEXT, len(TEXT))]
+    assert extract_main_text(rows.limit(0)).collect() == []
+
+
 def invented(rng: np.random.Generator, letters: str, words: int) -> str:
     return " ".join("".join(rng.choice(list(letters), rng.integers(2, 8))) for _ in range(words))
 
@@ -73,6 +88,15 @@ def test_languages_are_told_apart(spark, documents):
     assert docs.select(language_of(docs["text"], None)["lang"]).distinct().first()[0] == UNDETERMINED
 
 
+def test_neighbours_do_not_change_a_score():
+    rng = np.random.default_rng(8)
+    model = LanguageModel({"aa": invented(rng, "aeioulmn", 900), "bb": invented(rng, "aeioukrz", 900)})
+    text = invented(rng, "aeioulmn", 50)
+    for other in ("İ" * 250, "", "漢字" * 300, text * 40):
+        assert model.rates([other, text, other])[1].tolist() == model.rates([text])[0].tolist()
+        assert model.rates([text, other])[1].tolist() == model.rates([other])[0].tolist()
+
+
 def test_quality_is_learned(spark, documents):
     rng = np.random.default_rng(4)
     labels = [i % 2 for i in range(400)]
