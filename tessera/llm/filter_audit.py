@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.store import ROW, numbered, stored
+from tessera.llm.store import ROW, stored
 from tessera.sources.tables import read_table
 
 # Document numbers in a range: bounds the lists that a task holds at once.
@@ -81,8 +81,9 @@ def audit_filters(rows: DataFrame, part: Column, filters: Sequence[str], watched
     removes, summed over all orders). An empty table gives no rows.
     """
     names = [*filters, *watched]
-    flags = numbered(rows.select(F.coalesce(part.cast("string"), F.lit("")).alias("part"),
-                                 *[F.col(n).alias(f"in{i}") for i, n in enumerate(names)]), "filter-flags")
+    flags = stored(rows.select(F.coalesce(part.cast("string"), F.lit("")).alias("part"),
+                               *[F.col(n).alias(f"in{i}") for i, n in enumerate(names)],
+                               F.monotonically_increasing_id().alias(ROW)), "filter-flags")
     place = F.pmod(F.col(ROW), F.lit(RANGE)).cast("int")
     lists = flags.groupBy("part", F.floor(F.col(ROW) / RANGE).alias("range")).agg(
         F.count(F.lit(1)).alias("total"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored, with a unique number for each row in the column ``ROW``. As the numbers are
-    stored too, they stay the same however often the rows are read."""
-    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+    """``df`` with a mark of its own for each row in the column ``ROW``, which stays the same however
+    often the rows are read. Rows that come straight from Parquet files are marked by file and
+    place there; others are stored with a number."""
+    try:
+        return df.withColumn(ROW, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
 
 
 def free_shuffles(spark: SparkSession) -> None:
