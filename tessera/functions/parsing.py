@@ -23,7 +23,9 @@ def lenient_int(col: Column | str) -> Column:
     """Text read as a decimal number (scientific notation allowed), truncated toward zero
     to ``bigint``; anything else, ``'1,5'`` included, is null."""
     c = _c(col)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,18)").try_cast("bigint"))
+    # a decimal would round from its last digit on
+    cut = F.regexp_replace(c, r"(\.[0-9]{18})[0-9]+", "$1")
+    return F.when(c.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def strict_int(col: Column | str, type_name: str = "bigint") -> Column:

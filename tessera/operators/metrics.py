@@ -47,6 +47,13 @@ def per_class_scores(confusion: DataFrame) -> DataFrame:
     return s.withColumn("precision", precision).withColumn("recall", recall).withColumn("f1", f1)
 
 
+def confusion_table(pred: DataFrame, classes: Sequence, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """The confusion matrix with a row for each label and a column ``predicted_<class>`` for each class, zeros filled in."""
+    long = confusion_matrix(pred, label, prediction, classes)
+    return long.groupBy("label").agg(*[
+        F.sum(F.when(F.col("prediction") == c, F.col("count")).otherwise(0)).alias(f"predicted_{c}") for c in classes])
+
+
 def weighted_metrics(confusion: DataFrame) -> DataFrame:
     """Accuracy and support-weighted precision, recall and F1, in one row."""
     s = per_class_scores(confusion)

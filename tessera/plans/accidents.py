@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import lenient_int, parse_date
 from tessera.operators.keyed import latest_per_key
 from tessera.operators.relational import share_within
-from tessera.session import fresh_path, stored
+from tessera.session import stored
 from tessera.sources.lines import data_fields, decoded_lines_sql, file_headers, file_line_counts, missing_columns
-from tessera.sources.tables import CSV_OPTIONS, export_csv, read_table, store_table
+from tessera.sources.tables import CSV_OPTIONS, read_table, store_table
 
 log = logging.getLogger(__name__)
 
@@ -116,8 +116,7 @@ def accident_file_audit(spark: SparkSession, root: str) -> DataFrame:
 def accident_consolidation(spark: SparkSession, root: str) -> DataFrame:
     rows, _skipped = consolidate(_lines(spark, root))
     rows = stored(rows, "accidents")
-    path = fresh_path(spark, "exports", "accidents_consolidated")
-    export_csv(rows.select(*CONSOLIDATED), path, sep=";", single_file=True)
+    store_table(rows.select(*CONSOLIDATED).repartition(1), "accidents", "consolidated", fmt="csv", options=CSV_OPTIONS | {"sep": ";"})
     return rows
 
 

@@ -14,7 +14,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -26,7 +31,7 @@ from tessera.operators.metrics import regression_metrics, roc_auc
 from tessera.operators.ranking import hash_folds, hash_split, stratified_folds, stratified_split
 from tessera.operators.stats import clean, iqr_filter, rank_by_correlation
 from tessera.session import cut_lineage, fresh_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, store_table
 
 log = logging.getLogger(__name__)
 
@@ -152,11 +157,51 @@ def stroke_model(spark: SparkSession, root: str) -> DataFrame:
     log.info("stroke model: %d rows before dropping incomplete ones, %d after", typed.count(), rows.count())
     report, model = train_stroke_model(rows)
     path = _save(model, "stroke_logistic", spark)
+    store_table(spark.createDataFrame([(root, path)], "source string, path string"), "models", "stroke_logistic")
     lr = model.stages[-1]
     log.info("stroke model saved to %s: coefficients %s, intercept %s", path, lr.coefficients, lr.intercept)
     return report
 
 
+def score_stroke_risk(patients: DataFrame, model: PipelineModel) -> DataFrame:
+    """``id``, scored, probability of stroke and prediction of every patient by a trained model.
+
+    Patients who lack a feature, or have a category that the model was not trained with, are not
+    scored: their probability and prediction are null."""
+    indexer = model.stages[0]
+    known = [F.col(c).isin(list(labels)) for c, labels in zip(STROKE_CATEGORICAL, indexer.labelsArray, strict=True)]
+    scored = F.lit(True)
+    for condition in known + [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in STROKE_NUMERIC]:
+        scored = scored & F.coalesce(condition, F.lit(False))
+    # unscored patients pass the model with any features, so that none has to be taken out and put back
+    usual = {c: F.when(k, F.col(c)).otherwise(F.lit(labels[0])) for c, k, labels in zip(STROKE_CATEGORICAL, known, indexer.labelsArray, strict=True)}
+    usual |= {c: F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in STROKE_NUMERIC}
+    risk = vector_to_array("probability")[1]
+    found = model.transform(patients.select("id", scored.alias("scored"), *[v.alias(c) for c, v in usual.items()]))
+    return found.select("id", "scored", F.when(F.col("scored"), risk).alias("probability"),
+                        F.when(F.col("scored"), (risk > 0.5).cast("int")).alias("prediction"))
+
+
+def kept_stroke_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The model that ``stroke_model`` kept for these patients; it runs first if it has not yet."""
+    def path() -> str | None:
+        if not spark.catalog.tableExists("models.stroke_logistic"):
+            return None
+        found = spark.table("models.stroke_logistic").where(F.col("source") == root).first()
+        return found and found.path
+
+    if not path():
+        stroke_model(spark, root)
+    return PipelineModel.load(path())
+
+
+def stroke_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's risk of stroke by the kept model."""
+    from tessera.plans.patients import load_patients
+
+    return score_stroke_risk(load_patients(spark, root), kept_stroke_model(spark, root))
+
+
 # --------------------------------------------------------------------------- tips
 
 TIP_NUMERIC = ["trip_distance", "trip_duration", "total_amount"]
@@ -241,15 +286,36 @@ def train_tip_model(trips: DataFrame, card_only: bool = False, seed: int = SEED,
     return report, final, bounds, encodings, prior
 
 
-def tip_model(spark: SparkSession, root: str) -> DataFrame:
-    report, model, bounds, encodings, prior = train_tip_model(read_table(spark, root, "taxi_trips"))
-    folder = fresh_path(spark, "models", "tip_logistic")
+def score_tips(trips: DataFrame, model, bounds: dict, encodings: dict[str, DataFrame], prior: float) -> DataFrame:
+    """Label, prediction and score of trips by a trained tip model, with the scaling and encodings it was trained with."""
+    rows, _ = minmax_scale(tip_features(trips), TIP_NUMERIC, bounds)
+    for c in TIP_CATEGORICAL:
+        rows = apply_encoding(rows, encodings[c], c, f"{c}_enc", prior)
+    found = model.transform(VectorAssembler(inputCols=TIP_FEATURES, outputCol="features", handleInvalid="skip").transform(rows))
+    return found.select("label", F.col("prediction").cast("int").alias("prediction"), vector_to_array("probability")[1].alias("score"))
+
+
+def save_tip_model(folder: str, model, bounds: dict, encodings: dict[str, DataFrame], prior: float) -> None:
+    """Writes all that :func:`score_tips` needs to a new folder."""
     model.save(f"{folder}/model")
-    for c, enc in encodings.items():
-        enc.write.parquet(f"{folder}/encoding_{c}")
-    # what applying the model needs besides: each measure's bounds, and the encoding of unseen categories
+    for c, encoding in encodings.items():
+        encoding.write.parquet(f"{folder}/encoding_{c}")
     scaling = [(c, lo, hi, prior) for c, (lo, hi) in bounds.items()]
-    spark.createDataFrame(scaling, "column_name string, low double, high double, prior double").write.parquet(f"{folder}/scaling")
+    next(iter(encodings.values())).sparkSession.createDataFrame(
+        scaling, "column_name string, low double, high double, prior double").write.parquet(f"{folder}/scaling")
+
+
+def load_tip_model(spark: SparkSession, folder: str) -> tuple:
+    """What :func:`save_tip_model` wrote: model, bounds, encodings and prior."""
+    scaling = spark.read.parquet(f"{folder}/scaling").collect()  # a row for each measure
+    encodings = {c: spark.read.parquet(f"{folder}/encoding_{c}") for c in TIP_CATEGORICAL}
+    return (LogisticRegressionModel.load(f"{folder}/model"), {r.column_name: (r.low, r.high) for r in scaling}, encodings,
+            scaling[0].prior)
+
+
+def tip_model(spark: SparkSession, root: str) -> DataFrame:
+    report, model, bounds, encodings, prior = train_tip_model(read_table(spark, root, "taxi_trips"))
+    save_tip_model(fresh_path(spark, "models", "tip_logistic"), model, bounds, encodings, prior)
     return report
 
 

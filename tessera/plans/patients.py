@@ -20,7 +20,7 @@ CATEGORICAL = ["gender", "ever_married", "work_type", "Residence_type", "smoking
 SCALED = ["age", "avg_glucose_level", "bmi"]
 
 # Plain decimal text: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def typed_patients(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ dropped over the years are read correctly in one pass:
 2. that per-file table is stored and joined to the data lines (Spark broadcasts it if its
    size allows), which are decoded and split once; each wanted field is picked by its file's position.
 
-No file is read on the driver and no per-file job is run; a file holding a large share
+A folder of such files becomes a line table by :func:`read_lines`. No file is read on the driver
+and no per-file job is run; a file holding a large share
 of the lines is spread over as many tasks as its lines occupy.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import stored
@@ -28,6 +29,32 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder as they are, byte for byte: ``source_file, line_no, line``.
+
+    Large files are read by many tasks, each of which takes a part. The lines of every part are
+    counted first, and a line's number is its place in the part after all lines of the parts before.
+    Spark leaves out a byte-order mark; it is put back where a file has three bytes more than its
+    lines, which is why compressed files can't be read.
+    """
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("part"),
+        F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("line"))
+    parts = lines.groupBy("source_file", "part").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"),
+        F.max("size").alias("size"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    earlier = Window.partitionBy("source_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(parts.select(
+        "source_file", "part", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
+        # the last line may lack its break
+        (F.max("size").over(Window.partitionBy("source_file")) - F.sum("bytes").over(Window.partitionBy("source_file")) >= 2).alias("marked")),
+        "file-parts")
+    numbered = lines.join(parts, ["source_file", "part"]).withColumn("line_no", F.col("before") + F.col("place") - F.col("first") + 1)
+    line = F.when(F.substring("line", -1, 1) == F.lit(bytearray(b"\r")), F.expr("substring(line, 1, octet_length(line) - 1)")).otherwise(F.col("line"))
+    return numbered.select("source_file", "line_no", F.when(
+        F.col("marked") & (F.col("line_no") == 1), F.concat(F.lit(bytearray(UTF8_BOM)), line)).otherwise(line).alias("line"))
+
+
 def _decode(line: Column, utf8: Column) -> Column:
     return F.when(utf8, F.decode(line, UTF8)).otherwise(F.decode(line, LATIN1))
 
@@ -90,11 +117,11 @@ WHOLE = r"^[+-]?[0-9]+\z"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def column_types(lines: DataFrame, sep: str = ";") -> DataFrame:
+def column_types(lines: DataFrame, sep: str = ";", renames: Mapping[str, str] | None = None) -> DataFrame:
     """Per file and header column: ``position`` (from 1), ``column_name``, the narrowest of
     bigint, double and string that fits all its values, and how many values it has (``filled``).
     Empty fields and ``nan`` are no values; a column without values has no type."""
-    headers = stored(file_headers(lines, sep).distinct(), "headers")  # one row per file
+    headers = stored(file_headers(lines, sep, renames).distinct(), "headers")  # one row per file
     columns = headers.select("source_file", F.posexplode("header").alias("place", "column_name"))
     data = lines.where((F.col("line_no") > 1) & (F.length("line") > 0)).join(headers, "source_file")
     fields = F.split(_decode(F.col("line"), F.col("encoding") == UTF8), sep, -1)
@@ -109,6 +136,28 @@ def column_types(lines: DataFrame, sep: str = ";") -> DataFrame:
         F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"))
 
 
+# From the narrowest type to the one that fits everything.
+TYPES = ("bigint", "double", "string")
+
+
+def typed_rows(lines: DataFrame, sep: str = ";", renames: Mapping[str, str] | None = None) -> DataFrame:
+    """The data lines of all files as one table with every column that any file has, each in the
+    first of ``TYPES`` that fits its values in all files, so that no value is lost. Columns are
+    matched by name. Empty fields and ``nan`` are null, as are columns that a file lacks."""
+    found = column_types(lines, sep, renames)
+    rank = F.array_position(F.array(*[F.lit(t) for t in TYPES]), F.col("inferred_type"))
+    kinds = found.groupBy("column_name").agg(F.max(rank).alias("rank"), F.min("position").alias("position")).orderBy(
+        "position", "column_name").collect()  # a row for each column
+    if not kinds:
+        raise FileNotFoundError("there is no file to load")
+    fields = data_fields(lines, file_headers(lines, sep, renames).distinct(), [r.column_name for r in kinds], sep)
+    columns = []
+    for r in kinds:
+        value = F.nullif(F.col(f"`{r.column_name}`"), F.lit("nan"))
+        columns.append(value.cast(TYPES[r["rank"] - 1] if r["rank"] else "string").alias(r.column_name))
+    return fields.select("source_file", "line_no", *columns)
+
+
 def decoded_lines_sql(table: str) -> str:
     """SQL common table expressions that decode a line table in plain SQL, for tests that
     state a job's result independently: ``hdr`` (file, utf8, header names) and ``dat``

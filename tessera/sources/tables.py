@@ -8,7 +8,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.session import ensure_database, fresh_path
 
@@ -54,29 +53,16 @@ def store_table(df: DataFrame, database: str, table: str, partition_by: Sequence
         writer = writer.partitionBy(*partition_by)
     name, new = f"`{database}`.`{table}`", f"`{database}`.`{table}_{uuid.uuid4().hex[:12]}`"
     writer.saveAsTable(new)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")  # external table: its files stay
+    # the old table keeps another name until the new one has its place, so that no crash loses both
+    old = f"`{database}`.`{table}_{uuid.uuid4().hex[:12]}`" if spark.catalog.tableExists(f"{database}.{table}") else None
+    if old:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    if old:
+        spark.sql(f"DROP TABLE {old}")  # external table: its files stay
     return spark.table(name)
 
 
-def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
-    """UTF-8 CSV export with a header to a new location (``path`` must not exist yet;
-    jobs pass a fresh path per run, so a rerun replaces the export without deleting
-    anything).
-
-    ``single_file`` funnels the rows through one writer task; the upstream plan stays
-    parallel because the single partition is made by a shuffle, not by ``coalesce``.
-    """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_OPTIONS, sep=sep).csv(path)
-    return path
-
-
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
-    """Read back a CSV written by :func:`export_csv`."""
-    return spark.read.options(**CSV_OPTIONS, sep=sep).schema(schema).csv(path)
-
-
 def table_stats(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
     """Existence, row count and column count per table, in one job.
 

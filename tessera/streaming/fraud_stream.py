@@ -17,6 +17,7 @@ broker source) bounds the rows one user can contribute to a micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator
 
@@ -37,6 +38,7 @@ from tessera.plans.fraud import (
     alert_payload,
     publish_keyed,
 )
+from tessera.sources.keyed_store import upsert_keyed
 from tessera.sources.messages import ARRIVAL_ORDER, TX_COLUMNS, parse_messages
 
 MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, msg_key string, payload string, "
@@ -138,7 +140,7 @@ def file_messages(spark: SparkSession, source_dir: str, max_files_per_trigger: i
 
 def _publisher(sink_dir: str, publish_format: str, publish_options: dict[str, str] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = alert_payload(batch)
+        messages = alert_payload(batch).withColumn("published_at", F.lit(dt.datetime.now(dt.timezone.utc)))
         if publish_format == "kafka":
             publish_keyed(messages, "msg_key", "payload", ARRIVAL_ORDER, fmt="kafka", topic=ALERT_TOPIC,
                           options=publish_options)
@@ -147,7 +149,7 @@ def _publisher(sink_dir: str, publish_format: str, publish_options: dict[str, st
         # readers key messages on (partition, offset)
         target = f"{sink_dir}/{ALERT_TOPIC}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         (messages.repartition("msg_key").sortWithinPartitions(*ARRIVAL_ORDER)
-                 .select("msg_key", "payload", *ARRIVAL_ORDER)
+                 .select("msg_key", "payload", *ARRIVAL_ORDER, "published_at")
                  .write.format(publish_format).save(target))
     return write
 
@@ -201,3 +203,37 @@ def run_fraud_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str, t:
 def stored_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """All alerts the detector has stored, with the batch alert columns."""
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{sink_dir}/alerts").select(*ALERT_COLUMNS)
+
+
+def keep_suspects(spark: SparkSession, sink_dir: str, table: str, checkpoint_dir: str, available_now: bool = True):
+    """Keeps the table of suspected users and cards in the folder ``table`` up to date from the alerts
+    that the detector stores in ``sink_dir``; returns the started query.
+
+    A row holds the time of the last-arrived alert of a user and card. Each micro-batch updates the
+    parts of the table that it touches. Alerts are compared by arrival, so a micro-batch that runs
+    again after a stop changes nothing. Alerts without a card go to ``<table>_dead_letters``,
+    with a folder for each run of a micro-batch.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.where(F.col("user_id").isNotNull() & F.col("card_id").isNotNull())
+        upsert_keyed(keyed.select("user_id", "card_id", "timestamp", *ARRIVAL_ORDER), table, ["user_id", "card_id"], ARRIVAL_ORDER)
+        batch.where("user_id is null or card_id is null").select(
+            "partition", "offset", F.lit("missing_card_id").alias("reason")).write.parquet(
+            f"{table}_dead_letters/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
+    alerts = spark.readStream.schema(OUTPUT_SCHEMA).parquet(f"{sink_dir}/alerts")
+    return alerts.writeStream.foreachBatch(update).option("checkpointLocation", f"{checkpoint_dir}/suspects").trigger(**trigger).start()
+
+
+def alert_latency(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Per micro-batch of published alerts: when it was published, its alerts, and the median and the
+    longest time in seconds from a transaction's arrival at the broker to its alert. Of repeated
+    runs of a micro-batch, the first counts."""
+    published = spark.read.schema("broker_ts timestamp, published_at timestamp, batch bigint, attempt string").json(f"{sink_dir}/{ALERT_TOPIC}")
+    delay = (F.unix_micros("published_at") - F.unix_micros("broker_ts")) / 1e6
+    runs = published.groupBy("batch", "attempt").agg(
+        F.min("published_at").alias("published_at"), F.count(F.lit(1)).alias("alerts"),
+        F.percentile_approx(delay, 0.5, 10_000).alias("median_delay_s"), F.max(delay).alias("longest_delay_s"))
+    return runs.groupBy("batch").agg(F.min(F.struct("published_at", "alerts", "median_delay_s", "longest_delay_s")).alias("run")).select(
+        F.col("batch").alias("batch_id"), "run.*")

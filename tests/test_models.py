@@ -11,10 +11,11 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tessera.operators.metrics import classification_report, confusion_matrix, roc_auc, roc_curve, weighted_metrics
+from tessera.operators.metrics import classification_report, confusion_matrix, confusion_table, roc_auc, roc_curve, weighted_metrics
 from tessera.operators.ranking import class_ranks, hash_split, running_sums_desc, stratified_folds, stratified_split
 from tessera.plans import models as m
 from tessera.plans import patients as pt
+from tessera.session import fresh_path
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -176,3 +177,46 @@ def test_auc_of_many_scores_is_exact_and_stable(spark):
     pos = int((got["label"] == 1).sum())
     want = (rank[got["label"] == 1].sum() - pos * (pos + 1) / 2) / (pos * (len(got) - pos))
     assert {round(roc_auc(rows).first().auc, 12) for _ in range(3)} == {round(want, 12)}
+
+
+def test_stroke_scores_come_from_the_kept_model(spark, sf01, monkeypatch):
+    report = m.stroke_model(spark, sf01).collect()
+    monkeypatch.setattr(m, "stroke_model", None)  # scoring must not train
+    scores = m.stroke_risk_scores(spark, sf01)
+    rows = pt.complete(pt.load_patients(spark, sf01)).select("id", "stroke").join(scores, "id")
+    counts = {(r.stroke, r.prediction): r["count"] for r in rows.groupBy("stroke", "prediction").count().collect()}
+    for name, cell in (("tp", (1, 1)), ("fn", (1, 0)), ("tn", (0, 0)), ("fp", (0, 1))):
+        assert counts.get(cell, 0) == sum(r.value for r in report if r.metric == name)
+    model = m.kept_stroke_model(spark, sf01)
+    first = pt.complete(pt.load_patients(spark, sf01)).orderBy("id").limit(1)
+    odd = first.unionByName(first.withColumn("gender", F.lit("unheard of"))).unionByName(first.withColumn("bmi", F.lit(None).cast("float"))) \
+               .unionByName(first.withColumn("stroke", F.lit(None).cast("int"))).unionByName(first.withColumn("work_type", F.lit(None).cast("string")))
+    got = [tuple(r)[1:] for r in m.score_stroke_risk(odd, model).collect()]
+    assert sorted(r[0] for r in got) == [False, False, False, True, True]
+    assert {r for r in got if not r[0]} == {(False, None, None)} and len({r for r in got if r[0]}) == 1
+
+
+def test_tip_model_finds_a_planted_signal_and_scores_after_reloading(spark, sf01):
+    # made-up tips: long trips are tipped
+    trips = spark.read.parquet(f"{sf01}/taxi_trips.parquet").withColumn("tip_amount", F.when(F.col("trip_distance") > 2.5, 3.0).otherwise(0.0))
+    report, *parts = m.train_tip_model(trips, folds=2, grid=(1e-7, 100.0))
+    values = {r.metric: r.value for r in report.collect()}
+    assert values["best_c"] == 100.0 and values["auc"] > 0.95 and values["f1_1"] > 0.85
+    folder = fresh_path(spark, "tip-model-test")
+    m.save_tip_model(folder, *parts)
+    again = m.score_tips(trips, *m.load_tip_model(spark, folder))
+    assert sorted(again.collect()) == sorted(m.score_tips(trips, *parts).collect()) and again.count() > 1000
+
+
+def test_network_learns_what_no_line_can_part(spark):
+    rng = np.random.default_rng(12)
+    x = rng.uniform(-1, 1, size=(1200, 2))
+    rows = [(float(a), float(b), int(a * b > 0)) for a, b in x]
+    report, _ = m.cv_neural(spark.createDataFrame(rows, "a double, b double, y int"), ["a", "b"], "y", max_iter=200)
+    assert {r.fold: r.accuracy for r in report.collect()}[0] > 0.9
+
+
+def test_wide_confusion_matrix_equals_the_long_one(spark):
+    pred = spark.createDataFrame([(0, 0), (0, 2), (1, 0), (1, 0)], "label int, prediction int")
+    wide = {r.label: list(r)[1:] for r in confusion_table(pred, [0, 1, 2]).collect()}
+    assert wide == {0: [1, 0, 1], 1: [2, 0, 0], 2: [0, 0, 0]}

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_path
-from tessera.sources.tables import export_csv, read_csv_export, store_table
+from tessera.sources.tables import CSV_OPTIONS, store_table
 
 
 def test_failed_reload_leaves_the_old_table(spark):
@@ -22,5 +21,5 @@ def test_failed_reload_leaves_the_old_table(spark):
 def test_exported_values_read_back_unchanged(spark):
     values = [" edge spaces ", 'a "quoted" word', "back\\slash\\", "a,b;c", None, "é", '"', "\\\""]
     table = spark.createDataFrame(list(enumerate(values)), "id int, value string")
-    back = read_csv_export(spark, export_csv(table, fresh_path(spark, "export-test")), table.schema)
+    back = store_table(table, "storage_test", "export", fmt="csv", options=CSV_OPTIONS)
     assert sorted(back.collect()) == sorted(table.collect())

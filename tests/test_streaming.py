@@ -12,8 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import fraud as f
+from tessera.sources.keyed_store import read_keyed
 from tessera.sources.messages import decode_transactions
-from tessera.streaming.fraud_stream import MESSAGE_SCHEMA, file_messages, run_fraud_stream, stored_alerts
+from tessera.streaming.fraud_stream import (
+    MESSAGE_SCHEMA,
+    OUTPUT_SCHEMA,
+    alert_latency,
+    file_messages,
+    keep_suspects,
+    run_fraud_stream,
+    stored_alerts,
+)
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -57,6 +66,8 @@ def test_stream_equals_batch_across_restarts(spark, cuts):
         # one run per stage: the detector stops and resumes from its checkpoint each time
         for q in run_fraud_stream(file_messages(spark, source), sink, checkpoint, rocksdb_state=False):
             q.awaitTermination()
+        if i != 1 or i == len(cuts):  # an update may cover two stages
+            keep_suspects(spark, sink, f"{base}/suspects", checkpoint).awaitTermination()
     streamed = sorted(stored_alerts(spark, sink).collect())
     batch_messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     batch = sorted(f.detect_fraud(f.with_history(decode_transactions(batch_messages))).collect())
@@ -64,5 +75,13 @@ def test_stream_equals_batch_across_restarts(spark, cuts):
     dead = spark.read.parquet(os.path.join(sink, "dead_letters"))
     assert dead.count() == sum(1 for i in range(len(rows)) if i % 17 == 0)
     assert dead.where(F.col("reason") != "malformed_json").count() == 0
+    alerts = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{sink}/alerts")
+    last = {(r.user_id, r.card_id): r.timestamp for r in alerts.orderBy("broker_ts", "partition", "offset").collect()}
+    assert {(r.user_id, r.card_id): r.timestamp for r in read_keyed(spark, f"{base}/suspects").collect()} == last
+    # all alerts again, as after a lost checkpoint
+    keep_suspects(spark, sink, f"{base}/suspects", f"{base}/again").awaitTermination()
+    assert {(r.user_id, r.card_id): r.timestamp for r in read_keyed(spark, f"{base}/suspects").collect()} == last
+    latency = alert_latency(spark, sink).collect()
+    assert sum(r.alerts for r in latency) == len(batch) and all(0 < r.median_delay_s <= r.longest_delay_s for r in latency)
     published = spark.read.json(os.path.join(sink, f.ALERT_TOPIC))
     assert published.count() == len(batch)
