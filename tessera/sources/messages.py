@@ -22,23 +22,23 @@ TX_COLUMNS = ["partition", "offset", "broker_ts", "timestamp", "transaction_id",
 # Payload schema: ids and times must be JSON integers and the amount any JSON number
 # (the JSON reader nulls a value of another type and keeps the other fields); the country
 # is read as a variant first so that only a JSON string is accepted.
-PAYLOAD_SCHEMA = ("timestamp bigint, transaction_id bigint, user_id bigint, card_id bigint, site_id bigint, "
-                  "value double, location_id bigint, country variant")
+PAYLOAD_FIELDS = ("timestamp: bigint, transaction_id: bigint, user_id: bigint, card_id: bigint, site_id: bigint, "
+                  "value: double, location_id: bigint, country: variant")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """All messages with their payload fields typed, and for invalid messages the reason:
     ``malformed_json`` when the payload is not a JSON object, else the first missing
     required field. The payload is parsed once."""
-    # read strictly as the only element of a list, so that nothing may follow the object
-    alone = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    is_object = F.coalesce(F.col("payload").rlike(r"^\s*\{") & alone.isNotNull()
-                           & F.try_variant_get(alone, "$[1]", "variant").isNull(), F.lit(False))
+    # read as the only element of a list, so that nothing may follow the object
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{PAYLOAD_FIELDS}>>",
+                        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
     # The parse is emitted through a one-element generator: filters on its fields (the
     # valid/invalid split below) then stay above it instead of being pushed down with a
     # copy of the parse per referenced field, so each payload is parsed exactly once.
-    parsed = messages.select("*", F.inline(F.array(F.struct(
-        is_object.alias("__object"), F.from_json("payload", PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"}).alias("__j")))))
+    parsed = messages.select("*", F.inline(F.array(F.struct(alone.alias("__list"))))).select(
+        *messages.columns, F.coalesce(F.col("payload").rlike(r"^\s*\{") & (F.size("__list") == 1), F.lit(False)).alias("__object"),
+        F.try_element_at("__list", F.lit(1)).alias("__j"))
     country = F.col("__j.country")
     fields = [F.when(F.col("__object"), F.col(f"__j.{name}")).alias(name) for name in INTEGER_FIELDS]
     # NaN and infinite amounts are no JSON numbers
