@@ -8,11 +8,12 @@ import time
 import numpy as np
 import pytest
 
-from tessera.llm.fingerprints import compare_edited, fingerprint_documents
+from tessera.llm.fingerprints import banded_terms, compare_edited, fingerprint_documents
 from tessera.llm.language import UNDETERMINED, LanguageModel, language_of, learn_languages
 from tessera.llm.main_text import BlockField, extract_main_text, labelled_pages, leaf_blocks
 from tessera.llm.quality import learn_quality, quality_of
 from tessera.llm.url_rules import judge_urls, rule_table
+from tessera.llm.words import blocks
 
 
 def test_url_rules_match_checking_every_rule(spark):
@@ -126,3 +127,19 @@ def test_fingerprints_of_edited_texts(documents):
     assert {r.doc_id: r.fingerprint for r in fingerprint_documents(docs).collect()} == {i: r.fingerprint for i, r in rows.items()}
     assert np.mean([rows[i].near_edited for i in range(60)]) > 2 * np.mean([rows[i].near_next for i in range(1, 60)])
     assert compare_edited(docs.limit(0)).collect() == []
+
+
+def test_terms_are_kept_by_their_exact_number_of_documents(documents, monkeypatch):
+    """Very many rare words don't bring each other into the band, also if tasks count few terms at a time."""
+    monkeypatch.setattr("tessera.llm.fingerprints.COUNTED_TERMS", 500)
+    texts = [" ".join(["all", f"half{i % 2}", f"ten{i // 10}", *[f"own{i}x{j}" for j in range(200)]] * 2) for i in range(100)] + [None]
+    docs = documents(texts)
+
+    def hashes(words: list[str]) -> list[int]:
+        return sorted(next(blocks([" ".join(words)]))[1].hashes.tolist())
+
+    tens = [f"ten{i}" for i in range(10)]
+    assert banded_terms(docs, band=(0.3, 0.6)).tolist() == hashes(tens)
+    assert banded_terms(docs, band=(0.1, 0.6)).tolist() == hashes([*tens, "half0", "half1"])
+    assert banded_terms(docs, band=(0.1, 0.6), most=5).tolist() == hashes(["half0", "half1"])
+    assert banded_terms(docs.limit(0)).tolist() == []
