@@ -14,16 +14,16 @@ from __future__ import annotations
 
 import math
 import os
-import unicodedata
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,40 +33,36 @@ from tessera.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# How byte-level tokenizers cut a text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Bounds of a task's dictionary of words.
-MOST_WORDS, LONGEST_WORD = 1 << 20, 64
+# A space between two other characters. Byte-level tokenizers always begin a word with it.
+SPACE = re.compile(r" (?<=\S )(?=\S)")
+# Bounds of a worker's dictionary of stretches.
+MOST_STRETCHES, LONGEST_STRETCH = 1 << 20, 64
 
 
-class _Unsure(Exception):
-    """A word that the tokenizer may cut in another way."""
-
-
-class _Words(dict):
-    """The ids of each word, encoded when it is first asked for."""
+class _Stretches(dict):
+    """The ids of each stretch of text with the space before it, encoded when it is first asked for."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
-            raise _Unsure
-        ids = self.encode(word)
-        if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
+    def __missing__(self, stretch: str) -> bytes:
+        ids = self.older.get(stretch) or self.encode(" " + stretch)
+        if len(stretch) <= LONGEST_STRETCH:
+            if len(self) >= MOST_STRETCHES:  # those in use come back from the older ones
+                self.older = dict(self)
                 self.clear()
-            self[word] = ids
+            self[stretch] = ids
         return ids
 
 
 class Encoder:
     """Gives texts' ids by the byte-level tokenizer in a JSON file, without ids that frame a text.
 
-    Such a tokenizer encodes each word by itself, so the ids of words seen before come from a
-    dictionary. Texts that hold one of the tokenizer's own marks or a character that may be
-    classed in another way there are encoded as a whole.
+    Such a tokenizer encodes each word by itself, so a text can be cut at spaces, and the ids of
+    stretches seen before come from a dictionary. Texts that hold one of the tokenizer's own marks
+    are encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -75,7 +71,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = _Words(self.encode)
+        self.stretches = _Stretches(self.encode)
 
     def encode(self, text: str) -> bytes:
         # the call for many texts doesn't track where tokens stand, which makes it the faster one for a single text too
@@ -85,10 +81,14 @@ class Encoder:
         """The ids as 32-bit numbers."""
         if any(mark in text for mark in self.marks):
             return self.encode(text)
-        try:
-            return b"".join(map(self.words.__getitem__, WORD.findall(text)))
-        except _Unsure:
-            return self.encode(text)
+        first, *others = SPACE.split(text)
+        return self.encode(first) + b"".join(map(self.stretches.__getitem__, others))
+
+
+@cache
+def encoder_of(path: str) -> Encoder:
+    """The tokenizer's encoder, kept with its dictionary for later tasks of the same worker."""
+    return Encoder(path)
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, key: str = "doc_id",
@@ -99,7 +99,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
     alone. Documents longer than ``length`` are cut so that all pieces but the first are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(tokenizer)
+        encode = encoder_of(tokenizer)
         for batch in batches:
             rows = []
             for own, body in zip(batch["key"], batch["text"], strict=True):

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm.mixing import mix_documents, plan_mix
-from tessera.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequences
+from tessera.llm.packing import TOKENIZER_FILE, Encoder, pack_documents, plan_sequences
 from tessera.llm.warc import archive_pages
 from tessera.session import fresh_path
 
@@ -66,6 +66,17 @@ def test_packing_is_an_exact_round_trip(documents):
         assert [at for at, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= length
 
 
+def test_ids_do_not_depend_on_known_stretches(monkeypatch):
+    """Texts of all kinds of white space, encoded one after another with a dictionary that is soon full."""
+    monkeypatch.setattr("tessera.llm.packing.MOST_STRETCHES", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoder, tokenizer, rng = Encoder(path), Tokenizer.from_file(path), np.random.default_rng(3)
+    parts = [" ", "  ", "\n", "\t", "\u3000", "\x1c", "\x85", "a", "It", "'s", "7", ".", "é", "中", "\u0301", "\U000e0fff"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts, rng.integers(0, 10)))
+        assert np.frombuffer(encoder(text), "u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_plans_use_every_piece_once_and_few_sequences():
     rng = np.random.default_rng(6)
     for _ in range(200):
