@@ -15,12 +15,13 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -85,9 +86,9 @@ class Encoder:
         return self.encode(first) + b"".join(map(self.stretches.__getitem__, others))
 
 
-@cache
-def encoder_of(path: str) -> Encoder:
-    """The tokenizer's encoder, kept with its dictionary for later tasks of the same worker."""
+@lru_cache(maxsize=1)
+def encoder_of(path: str, run: str) -> Encoder:
+    """The tokenizer's encoder, kept with its dictionary for a worker's later tasks of the same run."""
     return Encoder(path)
 
 
@@ -98,8 +99,10 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
     A document is its text's ids and the closing id; a null or empty text has the closing id
     alone. Documents longer than ``length`` are cut so that all pieces but the first are full.
     """
+    run = uuid.uuid4().hex
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder_of(tokenizer)
+        encode = encoder_of(tokenizer, run)
         for batch in batches:
             rows = []
             for own, body in zip(batch["key"], batch["text"], strict=True):
