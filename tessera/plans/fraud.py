@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keyed import expire_rows, upsert_by_key
 from tessera.operators.sequence import DEFAULT_CHUNK_SECONDS, time_chunk, with_previous
+from tessera.operators.stats import exact_quantiles
 from tessera.session import fresh_path, stored
 from tessera.sources.messages import ARRIVAL_ORDER, dead_letters, decode_transactions, read_messages
 from tessera.sources.tables import store_table
@@ -212,9 +213,11 @@ def delays_by_hour(tx: DataFrame) -> DataFrame:
     hour = F.timestamp_seconds(F.floor(F.col("second") / 3600) * 3600).alias("arrival_hour")
     peaks = rows.groupBy("second").agg(F.count(F.lit(1)).alias("n")).groupBy(hour).agg(
         F.sum("n").alias("transactions"), F.max("n").alias("peak_per_second"))
-    delays = rows.groupBy(hour).agg(F.percentile("delay", F.array(F.lit(0.5), F.lit(0.9))).alias("q"))
-    return peaks.join(delays, "arrival_hour").select(
-        "arrival_hour", "transactions", "peak_per_second", F.col("q")[0].alias("delay_p50"), F.col("q")[1].alias("delay_p90"))
+    delays = exact_quantiles(rows.select(hour, "delay"), ["delay"], [0.5, 0.9], by="arrival_hour").select(
+        F.col("by").alias("arrival_hour"), "quantiles")
+    return peaks.where("arrival_hour is not null").join(delays, "arrival_hour", "left").select(
+        "arrival_hour", "transactions", "peak_per_second", F.col("quantiles")[0].alias("delay_p50"),
+        F.col("quantiles")[1].alias("delay_p90"))
 
 
 def transaction_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,3 +171,8 @@ def test_archive_blocklist_and_delays(spark, data_dir, scale):
         hours.setdefault(r.broker_ts.replace(minute=0, second=0, microsecond=0), []).append(r)
     delays = {r.arrival_hour: r for r in f.transaction_delay_by_hour(spark, root).collect()}
     assert {k: r.transactions for k, r in delays.items()} == {k: len(v) for k, v in hours.items()}
+    for hour, rows in hours.items():
+        arrived = [r.broker_ts.replace(tzinfo=dt.timezone.utc).timestamp() for r in rows]
+        late = [at - r.timestamp for at, r in zip(arrived, rows, strict=True) if r.timestamp is not None]
+        assert delays[hour].peak_per_second == max(Counter(map(int, arrived)).values())
+        assert [delays[hour].delay_p50, delays[hour].delay_p90] == pytest.approx(np.quantile(late, [0.5, 0.9]).tolist())
