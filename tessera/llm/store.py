@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but only until the end of the ``with`` block, so that a long job's disk
+    holds what is still read. Nothing computed from it may be read later without being stored."""
+    spark = df.sparkSession
+    path = fresh_path(spark, "llm", name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a mark of its own for each row in the column ``ROW``, which stays the same however
     often the rows are read. Rows that come straight from Parquet files are marked by file and

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tessera.llm import induced_sort
+from tessera.llm import induced_sort, repeated_text
 from tessera.llm.induced_sort import falling_suffixes
 from tessera.llm.repeated_text import LENGTH, remove_repeats
 
@@ -54,6 +54,18 @@ def test_repeats_are_removed(spark, documents):
     assert remove_repeats(documents(texts).limit(0)).collect() == []
 
 
+def test_only_segments_that_may_repeat_are_sorted(monkeypatch):
+    rng = np.random.default_rng(3)
+    passages = [rng.integers(2, 240, 80).astype(np.uint8) for _ in range(3)]
+    segments = [p[at:at + 60] for p in passages for at in (0, 5, 20)] + [rng.integers(2, 240, 70).astype(np.uint8) for _ in range(400)]
+    text = np.concatenate([*(np.append(s, 1) for s in segments), [0]]).astype(np.uint8)
+    sizes, rows = np.array([len(s) for s in segments]), np.arange(len(segments)) % 400
+    whole, seen = repeated_text.repeats(text, sizes, rows), []
+    monkeypatch.setattr(repeated_text, "falling_suffixes", lambda t: seen.append(len(t)) or falling_suffixes(t))
+    assert (repeated_text.sorted_repeats(text, sizes, rows) == whole).all() and np.count_nonzero(whole) == 3
+    assert seen[0] < len(text) // 10
+
+
 def test_rows_with_the_same_key_or_none_keep_one_copy(spark):
     a, b = "".join(map(chr, range(97, 122))) * 5, "0123456789" * 9
     rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (0, None)]
