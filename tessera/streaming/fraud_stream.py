@@ -1,15 +1,16 @@
 """The fraud detector as a continuous Structured Streaming job.
 
 Messages are decoded as in batch; invalid ones go to a dead-letter sink by a second query
-on the same source. Valid transactions are grouped by user and fed to a stateful
-function (``applyInPandasWithState``) that keeps four values per user: the previous
-transaction's time, value and country, and the running maximum value. State never
-expires and no watermark is used, because a rule may compare with any earlier
+on the same source. Valid transactions are fed to a stateful function
+(``applyInPandasWithState``) that keeps four values per user: the previous
+transaction's time, value and country, and the running maximum value. A call costs
+milliseconds however few rows it gets, so users are gathered into ``USER_GROUPS`` groups
+and each call judges all users of a group at once. State never expires and no watermark is used, because a rule may compare with any earlier
 transaction of the user. Offsets and state are checkpointed together, so a stopped job
 resumes without losing or repeating alerts.
 
-Spark gives no row order inside a group, so each user's rows of a micro-batch are sorted
-by arrival (broker time, partition, offset) before the rules run; consecutive
+Spark gives no row order inside a group, so the rows of a micro-batch are sorted by user
+and arrival (broker time, partition, offset) before the rules run; consecutive
 micro-batches hold consecutive stretches of arrivals. The rules are vectorised over the
 sorted rows with NumPy. ``maxFilesPerTrigger`` (or ``maxOffsetsPerTrigger`` for a
 broker source) bounds the rows one user can contribute to a micro-batch.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -43,40 +45,57 @@ from tessera.sources.messages import ARRIVAL_ORDER, TX_COLUMNS, parse_messages
 
 MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, msg_key string, payload string, "
                   "broker_ts timestamp")
-STATE_SCHEMA = "prev_ts bigint, prev_value double, prev_country string, max_value double"
+STATE_SCHEMA = "users binary"  # an Arrow stream with a row for each user of the group
+STATE_COLUMNS = ["user_id", "timestamp", "value", "country", "max_value"]
+# Groups of users that share a state; a checkpoint is tied to this number.
+USER_GROUPS = 1024
 OUTPUT_SCHEMA = ALERT_SCHEMA + ", broker_ts timestamp"
 OUTPUT_COLUMNS = ALERT_COLUMNS + ["broker_ts"]
 
 
-def _rules_for_user(pdf: pd.DataFrame, state: tuple | None, t: Thresholds) -> tuple[pd.DataFrame, tuple]:
-    """Apply the three rules to one user's arrivals, continuing from ``state``.
-
-    Works on NumPy arrays: the per-group cost is a sort and a few vector operations, and
-    an output frame is built only when the group raises alerts."""
-    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["broker_ts"].to_numpy()))
-    ts = pdf["timestamp"].to_numpy(dtype="float64")[order]
-    value = pdf["value"].to_numpy(dtype="float64")[order]
-    country = pdf["country"].to_numpy(dtype=object)[order]
-    n = len(ts)
-    prev_ts, prev_value, prev_country = np.empty(n), np.empty(n), np.empty(n, dtype=object)
-    prev_ts[1:], prev_value[1:], prev_country[1:] = ts[:-1], value[:-1], country[:-1]
-    prior_max = np.empty(n)
-    prior_max[1:] = np.maximum.accumulate(value)[:-1]
-    has_prev = np.ones(n, dtype=bool)
-    if state is not None:
-        s_ts, s_value, s_country, s_max = state
-        prev_ts[0], prev_value[0], prev_country[0] = float(s_ts), s_value, s_country
-        prior_max[0] = s_max
-        prior_max[1:] = np.maximum(prior_max[1:], s_max)
-    else:
-        has_prev[0] = False
-        prev_ts[0], prev_value[0], prior_max[0], s_max = np.nan, np.nan, np.nan, -np.inf
-        prev_country[0] = None
+def _packed(users: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(users, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(state: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(state).read_pandas()
+
+
+def _rules_for_users(pdf: pd.DataFrame, known: pd.DataFrame | None, t: Thresholds) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Apply the three rules to the arrivals of some users, continuing from what is ``known`` of them:
+    the alerts, and what is known now.
+
+    A user's known values stand as a row before the user's arrivals, so that every rule only
+    looks at the row before."""
+    pdf = pdf.sort_values(["user_id", *ARRIVAL_ORDER], ignore_index=True)
+    rows = pdf[["user_id", "timestamp", "value", "country"]].assign(max_value=pdf["value"], arrival=np.arange(len(pdf)))
+    rest = None
+    if known is not None:
+        seen = known["user_id"].isin(pdf["user_id"])
+        rest = known[~seen]
+        rows = pd.concat([known[seen].assign(arrival=-1), rows], ignore_index=True).sort_values("user_id", kind="stable", ignore_index=True)
+    rows["max_value"] = rows.groupby("user_id")["max_value"].cummax()
+    user, arrival = rows["user_id"].to_numpy(), rows["arrival"].to_numpy()
+    last = np.append(user[1:] != user[:-1], True)
+    new_state = rows.loc[last, STATE_COLUMNS]
+    if rest is not None and len(rest):
+        new_state = pd.concat([rest, new_state], ignore_index=True)
+    at = np.flatnonzero(arrival >= 0)  # the arrivals, in the order of pdf
+    before = np.maximum(at - 1, 0)
+    has_prev = (at > 0) & (user[before] == user[at])
+    all_ts, all_values = rows["timestamp"].to_numpy(), rows["value"].to_numpy()
+    all_countries = rows["country"].to_numpy(dtype=object)
+    ts, value, country = all_ts[at], all_values[at], all_countries[at]
+    prev_ts, prev_value, prev_country = all_ts[before], all_values[before], all_countries[before]
+    prior_max = rows["max_value"].to_numpy()[before]
     gap = ts - prev_ts
     is_freq = has_prev & (gap < t.frequency_seconds) & (value != prev_value)
     is_high = has_prev & (value > t.value_factor * prior_max)
     is_country = has_prev & (country != prev_country) & (gap < t.country_seconds)
-    new_state = (int(ts[-1]), float(value[-1]), str(country[-1]), float(max(value.max(), s_max)))
     hit = is_freq | is_high | is_country
     if not hit.any():
         return pd.DataFrame(columns=OUTPUT_COLUMNS), new_state
@@ -84,7 +103,7 @@ def _rules_for_user(pdf: pd.DataFrame, state: tuple | None, t: Thresholds) -> tu
     h = is_high[hit] & ~c
     f = is_freq[hit] & ~c & ~h
     kind = np.where(c, COUNTRY_CHANGE, np.where(h, HIGH_VALUE, HIGH_FREQUENCY))
-    rows = pdf.iloc[order[hit]]
+    rows = pdf[hit]
 
     def masked(values, mask, dtype):
         return pd.array(np.where(mask, values, None), dtype=dtype)
@@ -110,8 +129,8 @@ def _stateful_detector(t: Thresholds):
         if not chunks:
             return
         pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        alerts, new_state = _rules_for_user(pdf, state.get if state.exists else None, t)
-        state.update(new_state)
+        alerts, users = _rules_for_users(pdf, _unpacked(state.get[0]) if state.exists else None, t)
+        state.update((_packed(users),))
         if len(alerts):
             yield alerts
     return detect
@@ -119,7 +138,8 @@ def _stateful_detector(t: Thresholds):
 
 def detect_fraud_stream(transactions: DataFrame, t: Thresholds = Thresholds()) -> DataFrame:
     """Streaming alerts from a streaming DataFrame of decoded transactions."""
-    return transactions.groupBy("user_id").applyInPandasWithState(
+    grouped = transactions.withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)))
+    return grouped.groupBy("user_group").applyInPandasWithState(
         _stateful_detector(t), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

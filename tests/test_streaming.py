@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.plans import fraud as f
 from tessera.sources.keyed_store import read_keyed
 from tessera.sources.messages import decode_transactions
+from tessera.streaming import fraud_stream
 from tessera.streaming.fraud_stream import (
     MESSAGE_SCHEMA,
     OUTPUT_SCHEMA,
@@ -85,3 +86,33 @@ def test_stream_equals_batch_across_restarts(spark, cuts):
     assert sum(r.alerts for r in latency) == len(batch) and all(0 < r.median_delay_s <= r.longest_delay_s for r in latency)
     published = spark.read.json(os.path.join(sink, f.ALERT_TOPIC))
     assert published.count() == len(batch)
+
+
+def test_detector_is_called_for_groups_of_users(spark, monkeypatch):
+    monkeypatch.setattr(fraud_stream, "USER_GROUPS", 2)
+    calls = spark.sparkContext.accumulator(0)
+    plain = fraud_stream._stateful_detector
+
+    def counted(t):
+        detect = plain(t)
+
+        def call(key, pdfs, state):
+            calls.add(1)
+            yield from detect(key, pdfs, state)
+        return call
+
+    monkeypatch.setattr(fraud_stream, "_stateful_detector", counted)
+    # made-up transactions: each of 200 users pays twice within a minute
+    payload = ('{"timestamp": %d, "transaction_id": 1, "user_id": %d, "card_id": 1, "site_id": 1, "value": %d, '
+               '"location_id": 2, "country": "BR"}')
+    rows = [("tx", 0, 2 * u + i, str(u), payload % (1_709_251_200 + 30 * i, u, 10 + i), T0 + dt.timedelta(seconds=i))
+            for u in range(200) for i in range(2)]
+    base = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{base}/source")
+    for i in range(2):  # the second payments arrive in a later run
+        _write_stage(spark, rows[i::2], f"{base}/source", i)
+        for q in run_fraud_stream(file_messages(spark, f"{base}/source"), f"{base}/sink", f"{base}/checkpoint", rocksdb_state=False):
+            q.awaitTermination()
+    alerts = stored_alerts(spark, f"{base}/sink").collect()
+    assert sorted(r.user_id for r in alerts) == list(range(200)) and {r.last_transaction_timestamp for r in alerts} == {1_709_251_200}
+    assert 0 < calls.value <= 8
