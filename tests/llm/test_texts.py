@@ -143,3 +143,14 @@ def test_terms_are_kept_by_their_exact_number_of_documents(documents, monkeypatc
     assert banded_terms(docs, band=(0.1, 0.6)).tolist() == hashes([*tens, "half0", "half1"])
     assert banded_terms(docs, band=(0.1, 0.6), most=5).tolist() == hashes(["half0", "half1"])
     assert banded_terms(docs.limit(0)).tolist() == []
+
+
+def test_fingerprints_do_not_depend_on_the_terms_held_in_memory(documents):
+    rng = np.random.default_rng(8)
+    words = ["".join(map(chr, rng.integers(97, 123, 5))) for _ in range(300)]
+    docs = documents([None, "", *(" ".join(words[int(300 * x ** 2)] for x in rng.random(60)) for _ in range(120))])
+    whole, alone = sorted(compare_edited(docs).collect()), sorted(fingerprint_documents(docs).collect())
+    for most in (0, 40):
+        assert len(banded_terms(docs, most=most)) <= most < len(banded_terms(docs))
+        assert sorted(compare_edited(docs, most=most).collect()) == whole
+        assert sorted(fingerprint_documents(docs, most=most).collect()) == alone
