@@ -36,7 +36,7 @@ ANCHOR = 16  # a power of 2
 HEAD = 32  # a multiple of 8
 STRETCHES = 63  # most stretches in a segment, so that a number has a bit for each
 _ODD = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18  # bytes that are worked on at once
 _SLOTS = 1 << 22  # of the table of heads; two heads in one slot only cost some sorting
 SEGMENT_BYTES = 1 << 25  # that a task sorts, unless an anchor has more
 _LETTERS = bytes((byte + FIRST) % 256 for byte in range(256))  # UTF-8 doesn't use the last bytes
@@ -166,6 +166,64 @@ def sorted_repeats(text: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.
     return hits
 
 
+def cut_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """anchor, segment (its bytes), row and number of the segments in the lists ``anchors``, ``places`` and
+    ``numbers`` of each text, in frames of about ``_BLOCK`` bytes."""
+    columns = ["anchor", "segment", "row", "number"]
+    for batch in batches:
+        out, held = [], 0
+        for row, body, *found in zip(*(batch[c] for c in ("row", "text", "anchors", "places", "numbers")), strict=True):
+            data = _encoded(body)
+            for anchor, place, number in zip(*(f.tolist() for f in found), strict=True):
+                segment = data[place >> 6:(place >> 6) + (place & 63) + LENGTH - 1]
+                out.append((anchor, segment, row, number))
+                held += len(segment)
+                if held >= _BLOCK:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+
+def without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What :func:`remove_repeats` returns of each text, in frames of about ``_BLOCK`` bytes. ``places`` and
+    ``numbers`` list the text's segments; ``judged`` and ``hits`` those that it is the first to hold."""
+    bits = np.arange(STRETCHES)
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["key", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"key": "Int64"})
+
+    for batch in batches:
+        out, held = [], 0
+        for own, body, places, numbers, judged, hits_of in zip(
+                *(batch[c] for c in ("key", "text", "places", "numbers", "judged", "hits")), strict=True):
+            kept = data = _encoded(body)
+            removed = spans = 0
+            if places is not None:
+                known = dict(zip(judged.tolist(), hits_of.tolist(), strict=True)) if judged is not None else {}
+                change = np.zeros(len(data) + 1, np.int32)
+                for place, number in zip(places.tolist(), numbers.tolist(), strict=True):
+                    begin, count, hits = place >> 6, place & 63, known.get(number)
+                    if hits is None:
+                        change[begin] += 1
+                        change[begin + count + LENGTH - 1] -= 1
+                    elif hits:
+                        at = begin + np.flatnonzero(hits >> bits & 1)
+                        change[at] += 1
+                        change[at + LENGTH] -= 1
+                gone = np.cumsum(change[:-1]) > 0
+                removed = int(np.count_nonzero(gone))
+                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
+                kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if removed else data
+            out.append((own, len(data), removed, spans, kept))
+            held += len(kept)
+            if held >= _BLOCK:
+                yield frame(out)
+                out, held = [], 0
+        if out:
+            yield frame(out)
+
+
 def _in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The texts with a number for each row that follows the order of the keys: the key itself if it
     is there once in every row."""
@@ -202,14 +260,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     free_shuffles(spark)
     firsts = segments.groupBy("anchor", "number").agg(F.min(F.struct("row", "place")).alias("first")).select("anchor", "number", "first.*")
     size = F.sum(F.col("place").bitwiseAND(63) + LENGTH)
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row, body, found in zip(batch["row"], batch["text"], batch["found"], strict=True):
-                data = _encoded(body)
-                out += [(f["anchor"], data[f["place"] >> 6:(f["place"] >> 6) + (f["place"] & 63) + LENGTH - 1], row, f["number"])
-                        for f in found]
-            yield pd.DataFrame(out, columns=["anchor", "segment", "row", "number"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes, rows, numbers = [], [], []
@@ -233,42 +283,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         free_shuffles(spark)
         parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (firsts.agg(size).first()[0] or 0) // SEGMENT_BYTES)
         found = firsts.groupBy("row").agg(F.collect_list(F.struct("anchor", "place", "number")).alias("found"))
-        with briefly_stored(texts.select("row", "text").join(found.hint("merge"), "row").mapInPandas(
-                cut, "anchor bigint, segment binary, row bigint, number bigint"), "cut-segments") as pieces:
+        # lists of numbers take far less of a task's memory than a list of structs
+        with briefly_stored(texts.select("row", "text").join(found.hint("merge"), "row").select(
+                "row", "text", F.col("found.anchor").alias("anchors"), F.col("found.place").alias("places"),
+                F.col("found.number").alias("numbers")).mapInPandas(
+                cut_segments, "anchor bigint, segment binary, row bigint, number bigint"), "cut-segments") as pieces:
             free_shuffles(spark)
             judged = stored(pieces.repartition(parts, "anchor").mapInPandas(sort, "row bigint, number bigint, hits bigint"), "repeats")
     free_shuffles(spark)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.arange(STRETCHES)
-        for batch in batches:
-            out = []
-            for own, body, places, firsts in zip(batch["key"], batch["text"], batch["places"], batch["firsts"], strict=True):
-                kept = data = _encoded(body)
-                removed = spans = 0
-                if places is not None:
-                    known = {f["number"]: f["hits"] for f in firsts} if firsts is not None else {}
-                    change = np.zeros(len(data) + 1, np.int32)
-                    for p in places:
-                        begin, count, hits = p["place"] >> 6, p["place"] & 63, known.get(p["number"])
-                        if hits is None:
-                            change[begin] += 1
-                            change[begin + count + LENGTH - 1] -= 1
-                        elif hits:
-                            at = begin + np.flatnonzero(hits >> bits & 1)
-                            change[at] += 1
-                            change[at + LENGTH] -= 1
-                    gone = np.cumsum(change[:-1]) > 0
-                    removed = int(np.count_nonzero(gone))
-                    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
-                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if removed else data
-                out.append((own, len(data), removed, spans, kept))
-            yield pd.DataFrame(out, columns=["key", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"key": "Int64"})
-
     places = segments.groupBy("row").agg(F.collect_list(F.struct("place", "number")).alias("places"))
     judged = judged.groupBy("row").agg(F.collect_list(F.struct("number", "hits")).alias("firsts"))
-    return texts.join(places.join(judged, "row", "left").hint("merge"), "row", "left").select("key", "text", "places", "firsts").mapInPandas(
-        finish, "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumn(
+    return texts.join(places.join(judged, "row", "left").hint("merge"), "row", "left").select(
+        "key", "text", F.col("places.place").alias("places"), F.col("places.number").alias("numbers"),
+        F.col("firsts.number").alias("judged"), "firsts.hits").mapInPandas(
+        without_repeats, "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumn(
         "key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key)
 
 

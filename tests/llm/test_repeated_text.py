@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import induced_sort, repeated_text
@@ -72,3 +73,16 @@ def test_rows_with_the_same_key_or_none_keep_one_copy(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert len(got) == 6 and sorted((r.n_bytes, r.n_removed) for r in got) == [(0, 0), (90, 0), (90, 90), (125, 0), (125, 125), (125, 125)]
     assert {r.doc_id for r in got if r.n_bytes == 125 and not r.n_removed} == {1}
+
+
+def test_large_batches_are_worked_on_in_small_frames(monkeypatch):
+    monkeypatch.setattr(repeated_text, "_BLOCK", 1000)
+    text, lists = "0123456789" * 50, {"anchors": [1] * 8, "places": [at << 6 | 10 for at in range(0, 80, 10)], "numbers": list(range(8))}
+    batch = pd.DataFrame([{"row": n, "key": n, "text": text} | {k: np.array(v) for k, v in lists.items()} for n in range(40)])
+    pieces = list(repeated_text.cut_segments([batch]))
+    assert sum(map(len, pieces)) == 40 * 8 and max(p["segment"].map(len).sum() for p in pieces) < 1100
+    assert pieces[0]["segment"][1] == text[10:69].encode()
+    batch["judged"], batch["hits"] = batch["numbers"], [np.array([0] * 7 + [1])] * 40
+    left = list(repeated_text.without_repeats([batch]))
+    assert sum(map(len, left)) == 40 and max(map(len, left)) <= 3
+    assert left[0].iloc[0].tolist() == [0, 500, 50, 1, (text[:70] + text[120:]).encode()]
