@@ -26,6 +26,8 @@ TRAINING_DOCS = 4000
 THRESHOLD = 0.3
 WORD_TERMS, SHAPE_TERMS, WIDTH = 1 << 14, 1 << 12, 32
 HIDDEN, STEPS, HELD_BACK = 16, 400, 5
+# Words whose vectors are looked up at once, unless a text has more.
+LOOKED_UP = 1 << 15
 
 
 def _terms(block) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +79,12 @@ class QualityModel:
             words, shapes = _terms(block)
             sizes = np.diff(block.offsets)
             full = np.flatnonzero(sizes)
-            if len(full):
-                for k, vectors in enumerate((self.words[words], self.shapes[shapes])):
-                    out[begun + full, k * WIDTH:(k + 1) * WIDTH] = np.add.reduceat(
-                        vectors, block.offsets[:-1][full]) / sizes[full, None]
+            cuts = np.flatnonzero(np.diff(block.offsets[full] // LOOKED_UP)) + 1
+            for part in np.split(full, cuts) if len(full) else []:
+                first, last = block.offsets[part[0]], block.offsets[part[-1] + 1]
+                for k, (vectors, terms) in enumerate(((self.words, words), (self.shapes, shapes))):
+                    out[begun + part, k * WIDTH:(k + 1) * WIDTH] = np.add.reduceat(
+                        vectors[terms[first:last]], block.offsets[part] - first) / sizes[part, None]
         return out
 
     def _input(self, x: np.ndarray) -> np.ndarray:

@@ -32,6 +32,7 @@ from tessera.sources.tables import read_table
 
 WORDS, PERCENT = 5, 80
 SHINGLES_PER_BLOCK = 4_000_000
+TEXT_BYTES = 1 << 18  # cut into shingles at once
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -160,13 +161,13 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     @F.pandas_udf("size bigint, number bigint")
     def describe(texts: pd.Series) -> pd.DataFrame:
-        rows = [(len(s), set_number(s)) for _, block in blocks(texts.tolist()) for s in shingle_sets(block, words)]
+        rows = [(len(s), set_number(s)) for _, block in blocks(texts.tolist(), most=TEXT_BYTES) for s in shingle_sets(block, words)]
         return pd.DataFrame(rows, columns=["size", "number"])
 
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            for _, block in blocks(batch["text"].tolist()):
+            for _, block in blocks(batch["text"].tolist(), most=TEXT_BYTES):
                 found, about = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
                 for own_set in shingle_sets(block, words):
                     number = set_number(own_set)
@@ -208,7 +209,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
         for batch in batches:
             places = list(zip(batch["region"], batch["a"], batch["b"], batch["number"], strict=True))
-            for begun, block in blocks(batch["text"].tolist()):
+            for begun, block in blocks(batch["text"].tolist(), most=TEXT_BYTES):
                 for at, own_set in enumerate(shingle_sets(block, words), begun):
                     *here, number = places[at]
                     if here != place:

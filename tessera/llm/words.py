@@ -32,11 +32,15 @@ def byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
-@cache
+_held_powers: dict[int, np.ndarray] = {}  # the longest row of powers so far, for each base
+
+
 def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    if len(_held_powers.get(base, ())) < n:
+        out = np.full(n, base, np.uint64)
+        out[0] = 1
+        _held_powers[base] = np.cumprod(out, dtype=np.uint64)
+    return _held_powers[base]
 
 
 def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -73,13 +77,13 @@ class Words:
         return run_hashes(byte_values()[classes[at]], np.searchsorted(at, self.begin), np.searchsorted(at, self.end))
 
 
-def blocks(texts: Sequence[str | None], lower: bool = True) -> Iterator[tuple[int, Words]]:
-    """The texts' words in blocks of about ``BLOCK_BYTES``, each with the place of its first
+def blocks(texts: Sequence[str | None], lower: bool = True, most: int = BLOCK_BYTES) -> Iterator[tuple[int, Words]]:
+    """The texts' words in blocks of about ``most`` bytes, each with the place of its first
     text. Null is an empty text; ``lower`` lower-cases A-Z."""
     begun, held, size = 0, [], 0
     for i, text in enumerate(texts):
         data = b"" if text is None else text.encode("utf-8", "surrogatepass")
-        if held and size + len(data) > BLOCK_BYTES:
+        if held and size + len(data) > most:
             yield begun, Words(held)
             begun, held, size = i, [], 0
         held.append(data.lower() if lower else data)

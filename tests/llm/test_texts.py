@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,9 +12,9 @@ import pytest
 from tessera.llm.fingerprints import banded_terms, compare_edited, fingerprint_documents
 from tessera.llm.language import UNDETERMINED, LanguageModel, language_of, learn_languages
 from tessera.llm.main_text import BlockField, extract_main_text, labelled_pages, leaf_blocks
-from tessera.llm.quality import learn_quality, quality_of
+from tessera.llm.quality import QualityModel, learn_quality, quality_of
 from tessera.llm.url_rules import judge_urls, rule_table
-from tessera.llm.words import blocks
+from tessera.llm.words import blocks, run_hashes
 
 
 def test_url_rules_match_checking_every_rule(spark):
@@ -98,6 +99,25 @@ def test_neighbours_do_not_change_a_score():
         assert model.rates([text, other])[1].tolist() == model.rates([other])[0].tolist()
 
 
+def test_workers_keep_little_memory_between_texts(monkeypatch):
+    monkeypatch.setattr("tessera.llm.words._held_powers", {})
+    tracemalloc.start()
+    try:
+        for bits in range(18, 10, -1):
+            run_hashes(np.ones((1 << bits) - 1, np.uint64), np.array([0]), np.array([5]))
+        assert tracemalloc.get_traced_memory()[0] < 2.1 * 8 * (1 << 18)  # two rows of powers, whatever the sizes
+    finally:
+        tracemalloc.stop()
+
+
+def test_scores_do_not_depend_on_the_words_looked_up_at_once(monkeypatch):
+    texts = ["good words stand here", None, "", "bad BAD 123 bad", "x", " ", "one two three four five six"]
+    model = QualityModel(texts, [1, 0, 0, 0, 1, 0, 1])
+    whole = model.pool(texts)
+    monkeypatch.setattr("tessera.llm.quality.LOOKED_UP", 3)
+    assert (model.pool(texts) == whole).all() and np.count_nonzero(whole.any(1)) == 4
+
+
 def test_quality_is_learned(spark, documents):
     rng = np.random.default_rng(4)
     labels = [i % 2 for i in range(400)]
