@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from tessera.session import fresh_path
 
 ROW = "__row"
+FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as Parquet, after which Spark deletes the shuffle files of that write: only the table is read again."""
+    spark = df.sparkSession
+    before = spark.conf.get(FREES_SHUFFLES, "false")
+    spark.conf.set(FREES_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREES_SHUFFLES, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,7 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     recomputation, and Spark plans the following joins from the real size.
     """
     path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -32,7 +44,7 @@ def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
     holds what is still read. Nothing computed from it may be read later without being stored."""
     spark = df.sparkSession
     path = fresh_path(spark, "llm", name)
-    df.write.parquet(path)
+    _write(df, path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:

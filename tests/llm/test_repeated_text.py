@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import induced_sort, repeated_text
 from tessera.llm.induced_sort import falling_suffixes
 from tessera.llm.repeated_text import LENGTH, remove_repeats
+from tessera.llm.store import FREES_SHUFFLES, briefly_stored, stored
 
 
 @pytest.mark.parametrize(("short", "memory", "chunk"), [(1 << 21, 1 << 28, 1 << 20), (0, 1 << 28, 1 << 20), (0, 200, 32)])
@@ -67,6 +71,34 @@ def test_only_segments_that_may_repeat_are_sorted(monkeypatch):
     assert seen[0] < len(text) // 10
 
 
+def test_segments_that_share_only_their_anchor_are_not_cut_out(spark, documents, monkeypatch):
+    rng = np.random.default_rng(4)
+    letters = ["".join(map(chr, rng.integers(97, 123, 400))) for _ in range(60)]
+    common, passage = "of the same kind, as", "".join(map(chr, rng.integers(97, 123, 60)))
+    texts = [t[:200] + common + t[200:] + (passage if n in (7, 9) else "") for n, t in enumerate(letters)]
+    kept, may_share = [], repeated_text.may_share
+    monkeypatch.setattr(repeated_text, "may_share", lambda s: kept.append(may_share(s)) or kept[-1])
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(documents(texts)).collect()}
+    assert got == dict(enumerate(left_over([t.encode() for t in texts], list(range(60))))) and got[9][1] == 60
+    sharing = {r.row for r in kept[0].where("shares").collect()}
+    assert kept[0].select("row").distinct().count() > 20 and sharing == {7, 9}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_equal_stretches_agree_on_a_side_of_their_anchor(seed):
+    rng = np.random.default_rng(seed)
+    pool = [bytes(rng.integers(97, 99 + 8 * seed, n).astype(np.uint8)) for n in (7, 20, 60, 90)] + [b"=" * 120, b"ab" * 40, b"| --- " * 20]
+    texts = [b"".join(pool[i] for i in rng.integers(0, len(pool), 6)) for _ in range(40)]
+    seen: dict[bytes, list[tuple[int, int, int]]] = {}
+    for text, first, count, anchor, _, sides in zip(*(np.concatenate(c).tolist() for c in zip(*repeated_text.anchors(texts), strict=True)), strict=True):
+        for at in range(first, first + count):
+            own = (anchor, sides >> repeated_text.SIDE, sides & (1 << repeated_text.SIDE) - 1)
+            seen.setdefault(texts[text][at:at + LENGTH], []).append(own)
+    assert len(seen) > 1000
+    for found in seen.values():
+        assert len({a for a, _, _ in found}) == 1 and (len({b for _, b, _ in found}) == 1 or len({c for _, _, c in found}) == 1)
+
+
 def test_rows_with_the_same_key_or_none_keep_one_copy(spark):
     a, b = "".join(map(chr, range(97, 122))) * 5, "0123456789" * 9
     rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (0, None)]
@@ -86,3 +118,18 @@ def test_large_batches_are_worked_on_in_small_frames(monkeypatch):
     left = list(repeated_text.without_repeats([batch]))
     assert sum(map(len, left)) == 40 and max(map(len, left)) <= 3
     assert left[0].iloc[0].tolist() == [0, 500, 50, 1, (text[:70] + text[120:]).encode()]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    counts = spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count()
+    table = stored(counts, "counts")
+    with briefly_stored(spark.range(1000).repartition(5, "id"), "ids") as ids:
+        assert shuffled() <= before
+        assert ids.count() == 1000 and table.where("count = 10").count() == 100
+    assert spark.conf.get(FREES_SHUFFLES) == "false" and counts.count() == 100
