@@ -92,9 +92,12 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
                          F.coalesce(anchors, F.lit(False)).alias("anchor"))
     own = own.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(usable, F.lit(False)))
     own = own.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    rows, longest = own.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    rows, ids, longest = own.agg(F.count(F.lit(1)), F.count_distinct("id"), F.max(F.size("vector"))).first()
+    searched = own
+    if ids < rows:  # combined before they are dealt, or all rows of a common key would meet in one task
+        searched = stored(own.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*"), "distinct-vectors")
     width = -(-max(longest or 0, 1) // max(SEGMENTS)) * max(SEGMENTS)
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows * width // VALUES_PER_BLOCK))
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-ids * width // VALUES_PER_BLOCK))
     kind, label_kind = (own.schema[c].dataType.simpleString() for c in ("id", "label"))
     known = f"array<struct<id: {kind}, score: bigint>>"
 
@@ -110,7 +113,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
                         held.append(group)
                         continue
                     if held:
-                        block, held = Block(pd.concat(held).drop_duplicates("id"), width), []
+                        block, held = Block(pd.concat(held), width), []
                     if block:
                         yield from answer(block, group)
 
@@ -136,7 +139,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
                 yield pd.DataFrame(out, columns=["anchor", "other", "positive", "positive_score", "score"]).astype(
                     {"positive_score": "Int64"})
 
-        dealt = own.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "label",
+        dealt = searched.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "label",
                            "vector", F.lit(None).cast(known).alias("known"))
         asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id",
                                "label", "vector", "known")

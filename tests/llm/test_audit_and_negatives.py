@@ -89,3 +89,23 @@ def test_hard_negatives_equal_scoring_every_pair(spark, monkeypatch, values):
     found = mine_hard_negatives(table, F.col("vec_id") % 10 == 0).collect()
     assert len(want) > 500 and len(found) == len(want) and {tuple(r) for r in found} == want
     assert mine_hard_negatives(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_rows_of_a_common_key_are_combined_before_the_search(spark, monkeypatch):
+    vectors = [(7, i % 3, [1.0 + i, 2.0]) for i in range(2000)] + [(i, i % 2, [float(i), 1.0]) for i in range(10, 30)]
+    table = spark.createDataFrame(vectors, "vec_id int, label int, embedding array<double>").repartition(4)
+    read = spark.sparkContext.accumulator(0)
+    plain = type(table).mapInPandas
+
+    def counted(self, search, schema):
+        def count(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+        return plain(self, lambda batches: search(count(batches)), schema)
+
+    monkeypatch.setattr(type(table), "mapInPandas", counted)
+    found = mine_hard_negatives(table, F.col("vec_id") == 10).collect()
+    want = mine_hard_negatives(spark.createDataFrame([(7, 0, [1.0, 2.0]), *vectors[2000:]], table.schema), F.col("vec_id") == 10).collect()
+    assert found and sorted(found) == sorted(want)
+    assert read.value < 200
