Vector join (op7_vector_join): compare each pair of vectors once

Symptom: Most of the CPU time of the join goes into comparing vectors in Python, and it grows with the square of the vectors.
Evidence: Over 51,282 vectors, 25 of about 35 task seconds fall in the cells' comparisons, with 1,275 Python, 493 JVM and 21 GC seconds a GB. Every pair was compared from both sides, and each comparison went through several full matrices and an integer product.
Fix: Of two cells, or two blocks of a crowded cell, only one gets visits from the other, and members are compared with later ones only. Links are counted from the few close pairs. Edges lead to the smallest member of a group, so finding components takes no more rounds than before.
Effect: at 0.6 GB of input CPU 241 -> 179 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6393 -> 1379 s, shuffle 11.60 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.94 GB, longest task 187 -> 34 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 0.6 GB of input CPU 183 -> 175 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,8 +3,9 @@
 On unit vectors, a cosine of at least c is a distance of at most r = sqrt(2 - 2c). Pivots drawn
 from the vectors split them into cells, each vector living in the cell of its nearest pivot. By
 the triangle inequality a vector can only lie within r of another cell's members if it lies
-within r of the boundary between both pivots, so it visits those cells as a guest. Each cell
-then finds all neighbours of its own members, independently of the others.
+within r of the boundary between both pivots, so it could visit those cells as a guest. Of two
+cells, only one gets visits from the other, so that each pair meets once. Each cell then finds all
+links among its members and between members and guests, independently of the others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tessera.sources.tables import read_table
 
 LEAST_COSINE = 0.95
 MEMBERS_PER_CELL = 16_384
-_STRIPE = 1024
+_STRIPE = 128
 # Single precision settles a cosine unless it is this close to the limit.
 _UNSURE = 1e-4
 
@@ -35,6 +36,12 @@ def _unit(vectors: pd.Series | list) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _visits(home, other):
+    """Whether those who live in ``home`` visit ``other``, and not the other way round. Every place
+    gets visits from about half of the others. Takes numbers, arrays or columns."""
+    return ((home + other) % 2 == 0) == (home > other)
+
+
 class _Cell:
     """Members of one cell, their links so far, and which of them hang together."""
 
@@ -43,31 +50,56 @@ class _Cell:
         self.unit = _unit(rows["vector"])
         self.single = self.unit.astype(np.float32)
         self.group = np.arange(len(rows))
-        self.links = np.zeros(len(rows), np.int64)
+        self.links = self.copies.astype(np.int64)
         self.guests: list[tuple] = []
-        self.compare(self.unit, self.copies, None)
+        for place, near in self._near(self.unit, later=True):
+            self.links[place] += self._link(near, self.copies[place])
+            self._tie(np.append(near, place))
 
-    def compare(self, unit: np.ndarray, copies: np.ndarray, guests: np.ndarray | None) -> None:
+    def _near(self, unit: np.ndarray, later: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """Place of each given vector that has links, and the places of the members that it links with.
+        If the vectors are the members themselves, ``later`` leaves out each one's links with those before it."""
         for at in range(0, len(unit), _STRIPE):
-            part = unit[at:at + _STRIPE]
-            cosines = self.single @ part.astype(np.float32).T
-            near = cosines >= self.least
-            rows, columns = np.nonzero(np.abs(cosines - self.least) < _UNSURE)
-            near[rows, columns] = np.einsum("ij,ij->i", self.unit[rows], part[columns]) >= self.least
-            self.links += near @ copies[at:at + _STRIPE]
-            for column in np.flatnonzero(near.any(0)):
-                linked = np.flatnonzero(near[:, column])
-                groups = np.unique(self.group[linked])
-                if len(groups) > 1:
-                    self.group[np.isin(self.group, groups)] = groups[0]
-                if guests is not None:
-                    self.guests.append((guests[at + column], self.ids[linked[0]], 0))
+            first = at if later else 0
+            cosines = unit[at:at + _STRIPE].astype(np.float32) @ self.single[first:].T
+            close = cosines > self.least - _UNSURE
+            for row in np.flatnonzero(close.any(1)):
+                place, skipped = at + row, row + 1 if later else 0
+                near = np.flatnonzero(close[row, skipped:]) + skipped
+                unsure = cosines[row, near] < self.least + _UNSURE
+                near += first
+                if unsure.any():
+                    others = self.unit[near[unsure]]
+                    unsure[unsure] = np.einsum("ij,ij->i", others, np.repeat(unit[place:place + 1], len(others), 0)) < self.least
+                    near = near[~unsure]
+                if len(near):
+                    yield place, near
+
+    def _link(self, members: np.ndarray, copies: int) -> int:
+        """Counts a vector's copies as links of ``members``; returns how many vectors these stand for."""
+        self.links[members] += copies
+        return self.copies[members].sum()
+
+    def _tie(self, members: np.ndarray) -> None:
+        groups = self.group[members]
+        if (groups != groups[0]).any():
+            self.group[np.isin(self.group, groups)] = groups[0]
+
+    def receive(self, guests: pd.DataFrame) -> None:
+        unit, ids, copies = _unit(guests["vector"]), guests["id"].to_numpy(), guests["copies"].to_numpy()
+        for guest, near in self._near(unit):
+            self.guests.append((ids[guest], near[0], self._link(near, copies[guest])))
+            self._tie(near)
 
     def found(self) -> pd.DataFrame:
-        """For each member an edge to its group and the number of vectors linked, itself included;
-        for each linked guest an edge to a member."""
-        own = pd.DataFrame({"id": self.ids, "other": self.ids[self.group], "links": self.links})
-        return pd.concat([own, pd.DataFrame(self.guests, columns=own.columns).astype(own.dtypes)]) if self.guests else own
+        """For each member and each linked guest an edge to the smallest member of its group here, and
+        the number of vectors linked here. Members count as linked with themselves."""
+        least = pd.Series(self.ids).groupby(self.group).transform("min").to_numpy()
+        own = pd.DataFrame({"id": self.ids, "other": least, "links": self.links})
+        if not self.guests:
+            return own
+        guests, places, links = zip(*self.guests, strict=True)
+        return pd.concat([own, pd.DataFrame({"id": guests, "other": least[list(places)], "links": links}).astype(own.dtypes)])
 
 
 def _link_dimension(vectors: DataFrame, least: float, members: int) -> DataFrame:
@@ -86,18 +118,22 @@ def _link_dimension(vectors: DataFrame, least: float, members: int) -> DataFrame
             home = cosines.argmax(1)
             # distance to the plane halfway between the nearest pivot and each other one
             gap = cosines[np.arange(len(batch)), home][:, None] - cosines
-            row, cell = np.nonzero(gap <= reach * apart[home])
+            row, cell = np.nonzero(gap <= reach * apart[home] + 1e-12)
+            here = (home[row] == cell) | _visits(home[row], cell)
+            row, cell = row[here], cell[here]
             out = batch.iloc[row].copy()
             out["cell"], out["member"] = cell, home[row] == cell
             yield out
 
     schema = T.StructType([*vectors.schema, T.StructField("cell", T.IntegerType()), T.StructField("member", T.BooleanType())])
     placed = stored(vectors.mapInPandas(visit, schema), "cells")
-    # a crowded cell is cut into blocks; whoever lives in one is a guest in the others
+    # a crowded cell is cut into blocks; whoever lives in one is a guest in half of the others
     blocks = placed.where("member").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / members).cast("int").alias("blocks"))
     placed = placed.join(F.broadcast(blocks), "cell").select(  # a row for each pivot
         "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    placed = placed.withColumn("member", F.col("member") & (F.pmod(F.xxhash64("id"), "blocks") == F.col("block")))
+    home = F.pmod(F.xxhash64("id"), "blocks")
+    placed = placed.where(~F.col("member") | (home == F.col("block")) | _visits(home, F.col("block")))
+    placed = placed.withColumn("member", F.col("member") & (home == F.col("block")))
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, held, cell = None, [], None
@@ -113,7 +149,7 @@ def _link_dimension(vectors: DataFrame, least: float, members: int) -> DataFrame
                     if not held:
                         continue
                     cell = cell or _Cell(pd.concat(held), least)
-                    cell.compare(_unit(rows["vector"]), rows["copies"].to_numpy(), rows["id"].to_numpy())
+                    cell.receive(rows)
         if held:
             yield (cell or _Cell(pd.concat(held), least)).found()
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import vector_join
 from tessera.llm.components import components
 from tessera.llm.shingle_join import link_documents
 from tessera.llm.vector_join import link_vectors
@@ -72,6 +74,30 @@ def test_vector_join_equals_all_pairs(spark):
         assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_each_pair_of_vectors_meets_once(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(400, 16)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    guests = spark.sparkContext.accumulator(0)
+
+    class Cell(vector_join._Cell):
+        def receive(self, rows):
+            guests.add(len(rows) * len(self.ids))
+            super().receive(rows)
+
+    monkeypatch.setattr(vector_join, "_Cell", Cell)
+    assert link_vectors(table, members=50).count() == 400
+    assert 0 < guests.value <= 400 * 399 / 2
+
+
+@pytest.mark.parametrize("members", [100, 3])
+def test_vector_join_with_repeated_and_missing_keys(spark, members):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (None, [1.0, 0.02]), (None, [0.01, 1.0]), (3, [0.02, 1.0]), (3, [0.02, 1.0]), (4, [-1.0, 0.0])]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), members=members).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (1, 6, 1, True), (1, 6, 1, True), (2, 2, 1, False), (3, 3, 1, False), (3, 3, 1, False), (4, 0, 4, True),
+        (None, 0, None, True), (None, 0, None, True)]))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.node, r.component) for r in components(edges, "a", "b").collect()} == {(i, 0) for i in range(1, 201)}
