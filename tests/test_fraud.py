@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import fraud as f
 from tessera.sources.messages import decode_transactions, dead_letters
-from tessera.streaming.fraud_stream import _rules_for_user
+from tessera.streaming.fraud_stream import _rules_for_users
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -100,11 +100,11 @@ def test_stream_state_continues_across_batches():
         "timestamp": [100, 200, 250], "transaction_id": [1, 2, 3], "user_id": [1, 1, 1], "card_id": [5, 5, 5],
         "site_id": [1, 1, 1], "value": [10.0, 30.0, 31.0], "location_id": [1, 1, 1], "country": ["BR", "BR", "BR"]})
     rows["broker_ts"] = rows["broker_ts"] + pd.to_timedelta(rows["offset"], unit="s")
-    out1, state = _rules_for_user(rows.iloc[:1], None, f.Thresholds())
-    out2, state2 = _rules_for_user(rows.iloc[1:], state, f.Thresholds())
+    out1, state = _rules_for_users(rows.iloc[:1], None, f.Thresholds())
+    out2, state2 = _rules_for_users(rows.iloc[1:], state, f.Thresholds())
     assert out1.empty
     assert list(out2["fraud_type"]) == [f.HIGH_VALUE, f.HIGH_FREQUENCY]
-    assert state2 == (250, 31.0, "BR", 31.0)
+    assert state2.to_numpy().tolist() == [[1, 250, 31.0, "BR", 31.0]]
 
 
 def test_retention_keeps_boundary_and_null_time(spark):
